@@ -31,8 +31,8 @@ from decaysel.operators.scoring import (
     with_norm_len,
 )
 from decaysel.operators.selection import decay_plan, fetch_pairs
-from decaysel.plans import deliveries, incremental, prepare, reports, select
-from decaysel.plans.storage import fresh_dir
+from decaysel.plans import deliveries, incremental, prepare, reports, requests, select
+from decaysel.plans.storage import fresh_dir, materialize
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
 from decaysel.sources.files import read_text_in_order, write_phrases
 from decaysel.sources.lines import (
@@ -210,7 +210,7 @@ def testset_ngrams_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def testset_to_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the test set's n-grams as a feature file and returns the phrases."""
     grams = select.testset_phrases(testset_lines(spark, tables_dir), TESTSET, MAX_ORDER)
-    grams = select.materialize(grams)
+    grams = materialize(grams)
     write_phrases(grams, fresh_dir(spark, "features"))
     return grams.select("phrase", "ngram_order", "occurrences")
 
@@ -468,3 +468,52 @@ def select_document_lines_for_benchmark_job(spark: SparkSession, tables_dir: str
 
 def benchmark_ngram_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_ngrams(_benchmark(spark, tables_dir), MAX_ORDER)
+
+
+# --- selection requests ----------------------------------------------------
+
+
+def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.parquet(_t(tables_dir, "selection_requests"))
+
+
+def _request_inputs(spark: SparkSession, tables_dir: str):
+    return (
+        _requests(spark, tables_dir),
+        corpus_lines(spark, tables_dir),
+        testset_lines(spark, tables_dir),
+        phrase_lines(spark, tables_dir),
+    )
+
+
+def validate_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.validate_requests(*_request_inputs(spark, tables_dir)).select(*requests.VALIDATION_COLS)
+
+
+def run_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.run_and_record(spark, *_request_inputs(spark, tables_dir), fresh_dir(spark, "requests"))
+
+
+def resume_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A first attempt publishes only a few requests (as if stopped), the restart finishes the rest."""
+    out = fresh_dir(spark, "requests")
+    inputs = _request_inputs(spark, tables_dir)
+    requests.resume_requests(spark, *inputs, out, publish_limit=3)
+    return requests.resume_requests(spark, *inputs, out)
+
+
+def run_one_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs the earliest valid request on its own."""
+    inputs = _request_inputs(spark, tables_dir)
+    checked = requests.validate_requests(*inputs)
+    first = (
+        checked.where(F.col("status") == F.lit("ok"))
+        .join(inputs[0].select("request_id", "requested_at"), "request_id")
+        .orderBy("requested_at", "request_id")
+        .select("request_id")
+        .limit(1)
+        .collect()
+    )
+    if not first:
+        raise ValueError("no valid selection request")
+    return requests.run_one_request(spark, first[0][0], *inputs, fresh_dir(spark, "selection"))

@@ -23,7 +23,7 @@ from decaysel.operators.features import (
 from decaysel.operators.scoring import sentence_scores
 from decaysel.operators.ranking import top_n
 from decaysel.operators.selection import decay_plan, fetch_pairs, score_order
-from decaysel.plans.storage import checkpoint_root
+from decaysel.plans.storage import materialize
 from decaysel.sources.files import write_selection
 from decaysel.sources.lines import testset_file
 
@@ -74,12 +74,6 @@ def select_pairs(
     return fetch_pairs(plan.top, corpus, max_rows=n).select(*SELECTION_COLS)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoints ``df`` into the session's checkpoint folder (cuts lineage)."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def publish_selection(selection: DataFrame, output_path: str | None, overwrite: bool = False) -> DataFrame:
     """Writes the selection file when ``output_path`` is given; returns the rows."""
     if output_path is None:

@@ -58,13 +58,14 @@ def read_parallel_corpus(spark: SparkSession, src_path: str, trg_path: str) -> D
     )
 
 
-def selection_lines(selection: DataFrame) -> DataFrame:
+def selection_lines(selection: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(rank, line)``: ``src TAB trg TAB score`` per selected pair, unescaped.
 
     A NULL side is written empty; the score is Java's shortest exact decimal
     form of the double.
     """
     return selection.select(
+        *keep,
         "rank",
         F.concat_ws(
             "\t",
