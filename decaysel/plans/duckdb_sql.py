@@ -395,3 +395,8 @@ v AS (
 SELECT request_id, CASE WHEN reason IS NULL THEN 'ok' ELSE 'rejected' END AS status, reason,
        lang_from, lang_to, num_selected, max_order, decay_base
 FROM v"""
+
+FEATURE_FIRST_LINES_SQL = f"""WITH {_PARSED}
+SELECT file_path, src_phrase, trg_phrase, min(line_no) AS first_line FROM p
+WHERE src_phrase <> '' AND src_phrase NOT IN ('.', ',')
+GROUP BY file_path, src_phrase, trg_phrase"""

@@ -33,6 +33,7 @@ from decaysel.operators.scoring import (
 from decaysel.operators.selection import decay_plan, fetch_pairs
 from decaysel.plans import deliveries, incremental, prepare, reports, requests, select
 from decaysel.plans.storage import fresh_dir, materialize
+from decaysel.streaming import jobs as streams
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
 from decaysel.sources.files import read_text_in_order, write_phrases
 from decaysel.sources.lines import (
@@ -517,3 +518,57 @@ def run_one_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     if not first:
         raise ValueError("no valid selection request")
     return requests.run_one_request(spark, first[0][0], *inputs, fresh_dir(spark, "selection"))
+
+
+# --- streams ---------------------------------------------------------------
+
+
+def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from decaysel.sources.lines import CORPUS_LINES_SCHEMA
+
+    return streams.stream_source(spark, _t(tables_dir, "corpus_lines"), CORPUS_LINES_SCHEMA)
+
+
+def stream_merge_line_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_current_lines(spark, _line_stream(spark, tables_dir), fresh_dir(spark, "stream-lines"))
+
+
+def stream_word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_token_counts(spark, _line_stream(spark, tables_dir), fresh_dir(spark, "stream-words"))
+
+
+def stream_pair_assembly_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_pairs(
+        spark, _line_stream(spark, tables_dir), fresh_dir(spark, "stream-pairs"), SRC_FILE, TRG_FILE
+    )
+
+
+def stream_feature_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    phrases = materialize(_phrases(spark, tables_dir))
+    return streams.stream_hit_counts(
+        spark, _line_stream(spark, tables_dir), fresh_dir(spark, "stream-hits"), SRC_FILE, TRG_FILE, phrases
+    )
+
+
+def stream_select_by_testset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    feats = materialize(_features(spark, tables_dir))
+    return streams.stream_selection(
+        spark,
+        _line_stream(spark, tables_dir),
+        fresh_dir(spark, "stream-selection"),
+        SRC_FILE,
+        TRG_FILE,
+        lambda pairs: select.select_pairs(pairs, feats, N),
+    )
+
+
+def stream_corpus_stems_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return streams.stream_stems(spark, _line_stream(spark, tables_dir), fresh_dir(spark, "stream-stems"))
+
+
+def stream_feature_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from decaysel.sources.lines import PHRASE_LINES_SCHEMA
+
+    source = streams.stream_source(spark, _t(tables_dir, "phrase_lines"), PHRASE_LINES_SCHEMA)
+    features, _ = streams.stream_feature_lines(spark, source, fresh_dir(spark, "stream-features"))
+    return features

@@ -51,6 +51,13 @@ CASES = {
     "word_counts_by_language": (jobs.word_counts_by_language_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
     "corpus_line_anomalies": (jobs.corpus_line_anomalies_job, sql.CORPUS_LINE_ANOMALIES_SQL),
     "validate_selection_requests": (jobs.validate_selection_requests_job, sql.VALIDATED_REQUESTS_SQL),
+    "stream_merge_line_deliveries": (jobs.stream_merge_line_deliveries_job, sql.MERGED_LINES_SQL),
+    "stream_word_counts": (jobs.stream_word_counts_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
+    "stream_pair_assembly": (jobs.stream_pair_assembly_job, sql.PREPARED_PAIRS_SQL),
+    "stream_feature_hit_counts": (jobs.stream_feature_hit_counts_job, sql.FEATURE_HIT_COUNTS_SQL),
+    "stream_select_by_testset": (jobs.stream_select_by_testset_job, sql.TESTSET_SELECTION_SQL),
+    "stream_corpus_stems": (jobs.stream_corpus_stems_job, sql.CORPUS_STEMS_SQL),
+    "stream_feature_lines": (jobs.stream_feature_lines_job, sql.FEATURE_FIRST_LINES_SQL),
 }
 
 
