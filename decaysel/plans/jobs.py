@@ -30,6 +30,7 @@ from decaysel.operators.scoring import (
     with_exponent,
     with_norm_len,
 )
+from decaysel.operators import greedy, sketches
 from decaysel.operators.selection import decay_plan, fetch_pairs
 from decaysel.plans import deliveries, incremental, prepare, reports, requests, select
 from decaysel.plans.storage import fresh_dir, materialize
@@ -572,3 +573,28 @@ def stream_feature_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = streams.stream_source(spark, _t(tables_dir, "phrase_lines"), PHRASE_LINES_SCHEMA)
     features, _ = streams.stream_feature_lines(spark, source, fresh_dir(spark, "stream-features"))
     return features
+
+
+# --- estimates and greedy decay --------------------------------------------
+
+
+def approx_distinct_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = current_lines(corpus_lines(spark, tables_dir), with_versions=False)
+    return sketches.approx_distinct_tokens(current)
+
+
+def approx_frequent_words_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    current = current_lines(corpus_lines(spark, tables_dir), with_versions=False)
+    return sketches.frequent_tokens(current, support=0.001, error=0.0005)
+
+
+def approx_feature_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_hit_counts(_corpus(spark, tables_dir), _phrases(spark, tables_dir))
+
+
+def greedy_decay_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    corpus = _corpus(spark, tables_dir)
+    matches = materialize(_matches(spark, tables_dir).select("phrase", "id", "size"))
+    steps = greedy.greedy_selection(matches, 200, BASE)
+    text = corpus.select("id", "src", "trg")
+    return text.join(F.broadcast(steps), "id").select("step", "id", "value", "src", "trg")
