@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from decaysel.functions.text import ngram_phrases, tokens
+from decaysel.functions.text import collapsed_ngrams, tokens
 from decaysel.operators.joins import small_side, spread
 
 
@@ -52,18 +52,18 @@ def side_ngrams(
     Tokens are computed once per row; the exploded rows carry only ``keep``
     and the phrase, never the token array, so long texts stay linear.
     """
-    # Tokens become a column of their own first: inside the n-gram lambdas a
-    # column reference is read, whereas an expression would be re-evaluated
-    # for every n-gram.
-    # Its size is taken before the explode so the array is not carried
-    # along every generated row.
+    # Tokens are found once; the text is rebuilt with single spaces, and the
+    # n-grams are cut from it by regular-expression scans.  The token count
+    # is taken before the explode so no array rides along the generated rows.
     with_tokens = spread(corpus).select(*keep, tokens(side).alias("_toks")).select(
-        *keep, F.size("_toks").cast("bigint").alias(f"{side}_tokens"), "_toks"
+        *keep,
+        F.size("_toks").cast("bigint").alias(f"{side}_tokens"),
+        F.array_join("_toks", " ").alias("_text"),
     )
     return with_tokens.select(
         *keep,
         f"{side}_tokens",
-        F.explode(ngram_phrases("_toks", orders)).alias(phrase_col),
+        F.explode(collapsed_ngrams("_text", orders)).alias(phrase_col),
     )
 
 
