@@ -61,7 +61,9 @@ def pair_side_files(
         require_files(lines, src_path, trg_path)
     is_src = F.col("file_path") == F.lit(src_path)
     is_trg = F.col("file_path") == F.lit(trg_path)
-    both = lines.where(F.col("file_path").isin(src_path, trg_path))
+    # The explicit non-null line number is also what a later join on ``id``
+    # infers, so every use of these pairs in one plan shares one shuffle.
+    both = lines.where(F.col("file_path").isin(src_path, trg_path) & F.col("line_no").isNotNull())
     paired = (
         both.groupBy(F.col("line_no").alias("id"))
         .agg(

@@ -162,3 +162,29 @@ def test_selection_plan_has_no_python_or_cartesian_steps(spark, tables):
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
     assert "WindowGroupLimit" in plan
+
+
+def test_batched_requests_equal_single_selections(spark, tables):
+    """Requests run together (sharing work per feature spec) equal each request
+    run alone through the single-selection functions."""
+    reqs, lines, tests, phrases = jobs._request_inputs(spark, tables)
+    batch = requests.run_requests(reqs, lines, tests, phrases)
+    valid = requests.validate_requests(reqs, lines, tests, phrases).where("status = 'ok'").collect()
+    picked = {}
+    for r in sorted(valid, key=lambda r: r["request_id"]):
+        kind = (r["testset_path"] is not None, r["feature_path"] is not None, r["decay_base"] != 0.5,
+                r["lang_from"] != "en")
+        picked.setdefault(kind, r)
+    assert len(picked) >= 4
+    for r in picked.values():
+        corpus = select.oriented_corpus(lines, r["corpus_stem"], r["lang_from"], r["lang_to"])
+        parts = []
+        if r["testset_path"] is not None:
+            parts.append(select.testset_features(tests, r["testset_path"], r["max_order"]))
+        if r["feature_path"] is not None:
+            parts.append(select.file_features(phrases, r["feature_path"]))
+        feats = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1]).distinct()
+        n, base = int(r["num_selected"]), float(r["decay_base"])
+        want = select.select_pairs(corpus, feats, n, None, base)
+        got = batch.where(F.col("request_id") == r["request_id"]).drop("request_id")
+        assert normalize(got.collect()) == normalize(want.collect()), r["request_id"]
