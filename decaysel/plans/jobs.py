@@ -598,3 +598,10 @@ def greedy_decay_selection_job(spark: SparkSession, tables_dir: str) -> DataFram
     steps = greedy.greedy_selection(matches, 200, BASE)
     text = corpus.select("id", "src", "trg")
     return text.join(F.broadcast(steps), "id").select("step", "id", "value", "src", "trg")
+
+
+def select_from_prepared_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepares crawl/bulk once, then selects for the standard test set from the stored pairs."""
+    out = fresh_dir(spark, "prepared")
+    stored = prepare.prepare_corpus(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE, out)
+    return select.select_pairs(stored.select(*prepare.PAIR_COLS), _features(spark, tables_dir), N)

@@ -11,6 +11,7 @@ from compare import assert_same, duck
 
 CASES = {
     "select_by_testset": (jobs.select_by_testset_job, sql.TESTSET_SELECTION_SQL),
+    "select_from_prepared_corpus": (jobs.select_from_prepared_corpus_job, sql.TESTSET_SELECTION_SQL),
     "select_with_feature_cap": (jobs.select_with_feature_cap_job, sql.CAPPED_SELECTION_SQL),
     "select_reverse_direction": (jobs.select_reverse_direction_job, sql.REVERSE_SELECTION_SQL),
     "select_with_custom_stop_list": (jobs.select_with_custom_stop_list_job, sql.CUSTOM_STOP_SELECTION_SQL),
