@@ -400,3 +400,170 @@ FEATURE_FIRST_LINES_SQL = f"""WITH {_PARSED}
 SELECT file_path, src_phrase, trg_phrase, min(line_no) AS first_line FROM p
 WHERE src_phrase <> '' AND src_phrase NOT IN ('.', ',')
 GROUP BY file_path, src_phrase, trg_phrase"""
+
+
+def _decay(
+    pairs: str,
+    feats: str,
+    n: int,
+    cap: int | None = None,
+    base: str = "0.5",
+    groups: tuple[str, ...] = (),
+    pools: tuple[str, ...] = (),
+    max_order: int = 5,
+    out: str = "rank, id, src, trg, score",
+) -> str:
+    """A selection over CTEs ``pairs(pools, id, src, trg, size)`` and
+    ``feats(groups, src_phrase, trg_phrase)``; ``base`` may name a column of feats."""
+    cap = n if cap is None else cap
+    g = "".join(f"{c}, " for c in groups)
+    p = "".join(f"{c}, " for c in pools)
+    sel = g + p
+    pool_eq = "".join(f" AND t.{c} IS NOT DISTINCT FROM s.{c}" for c in pools)
+    return f"""{pairs},
+{feats},
+ctok AS (SELECT {p}id, size, {_toks('src')} AS t FROM pairs),
+cgrams AS (
+  SELECT {p}id, size, len(t) AS src_tokens, array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT {p}id, size, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM ctok, range(1, {max_order} + 1) r(n))
+),
+smatch AS (
+  SELECT {p}phrase AS src_phrase, id, count(*) AS freq, any_value(src_tokens) AS src_tokens, any_value(size) AS size
+  FROM cgrams WHERE phrase IN (SELECT src_phrase FROM feats) GROUP BY ALL
+),
+trgtok AS (SELECT {p}id, {_toks('trg')} AS t FROM pairs),
+trggrams AS (
+  SELECT DISTINCT {p}id, array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT {p}id, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM trgtok, range(1, {max_order} + 1) r(n))
+),
+matches AS (
+  SELECT f.*, s.* EXCLUDE (src_phrase)
+  FROM smatch s JOIN feats f USING (src_phrase)
+  WHERE f.trg_phrase = '' OR EXISTS (
+    SELECT 1 FROM trggrams t WHERE t.id = s.id AND t.phrase = f.trg_phrase{pool_eq})
+),
+kk AS (SELECT {sel}id, count(*) AS k FROM matches GROUP BY ALL),
+normed AS (SELECT m.*, kk.k, m.size::DOUBLE / kk.k AS norm_len FROM matches m JOIN kk USING ({sel}id)),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY {sel}src_phrase, trg_phrase ORDER BY norm_len, {p}id) - 1 AS pos
+  FROM normed
+),
+kept AS (SELECT * FROM ranked WHERE pos < {cap}),
+agg AS (
+  SELECT {sel}id, any_value(k) AS k, any_value(size) AS size, any_value({base}) AS b,
+         list_sort(list(pos)) AS ps
+  FROM kept GROUP BY ALL
+),
+sc AS (
+  SELECT {sel}id, k, size, b, ps[1] AS pmin,
+         list_reduce(list_transform(ps, lambda q: pow(b, q - ps[1])), lambda a, x: a + x) AS rel
+  FROM agg
+),
+scored AS (
+  SELECT {sel}id, k, size,
+         CASE WHEN (k::DOUBLE / size) * pow(b, pmin) * rel >= 1e-300
+              THEN ln((k::DOUBLE / size) * pow(b, pmin) * rel)
+              ELSE ln(k::DOUBLE / size) + pmin * ln(b) + ln(rel) END AS score
+  FROM sc
+),
+top AS (
+  SELECT row_number() OVER (PARTITION BY {sel}NULL ORDER BY score DESC, {p}id)::BIGINT AS rank, *
+  FROM scored QUALIFY rank <= {n}
+)
+SELECT {out} FROM top JOIN pairs USING ({p}id)"""
+
+
+def _file_feats(path: str, name: str = "ffeats") -> str:
+    return f"""{_PARSED},
+{name} AS (
+  SELECT DISTINCT src_phrase, trg_phrase FROM p
+  WHERE file_path = '{path}' AND src_phrase <> '' AND src_phrase NOT IN ('.', ',')
+)"""
+
+
+_BULK_PAIRS = f"""{_CURRENT},
+{_pairs('crawl/bulk.en', 'crawl/bulk.es')}"""
+
+# The 1,000 pairs best covering the phrases and phrase pairs of phrases/p000/table-000.en-es.
+FEATURE_FILE_SELECTION_SQL = "WITH " + _decay(
+    _BULK_PAIRS, _file_feats("phrases/p000/table-000.en-es") + ",\nfeats AS (SELECT * FROM ffeats)", 1000
+)
+
+# Every (feature, pair) match of that feature file, with source occurrences.
+PHRASE_PAIR_MATCHES_SQL = FEATURE_FILE_SELECTION_SQL.rsplit("SELECT rank", 1)[0].replace(
+    "top AS (", "unused_top AS ("
+) + "SELECT src_phrase, trg_phrase, id, freq FROM matches"
+
+# The test set testsets/mixed-01.en's n-grams and that feature file together.
+MIXED_SELECTION_SQL = "WITH " + _decay(
+    _BULK_PAIRS,
+    _testset_grams("testsets/mixed-01.en") + ",\n" + _file_feats("phrases/p000/table-000.en-es")
+    + """,
+feats AS (
+  SELECT DISTINCT phrase AS src_phrase, '' AS trg_phrase FROM tgrams WHERE phrase NOT IN ('.', ',')
+  UNION SELECT src_phrase, trg_phrase FROM ffeats
+)""",
+    1000,
+)
+
+_LEGAL_FEATS = _testset_grams("testsets/legal-01.en")
+
+# One selection of 500 per decay base 0.25, 0.5 and 0.75.
+DECAY_BASE_SWEEP_SQL = "WITH " + _decay(
+    _BULK_PAIRS,
+    _LEGAL_FEATS + """,
+feats AS (
+  SELECT DISTINCT b.base, phrase AS src_phrase, '' AS trg_phrase
+  FROM tgrams, (VALUES (0.25), (0.5), (0.75)) b(base) WHERE phrase NOT IN ('.', ',')
+)""",
+    500,
+    base="base",
+    groups=("base",),
+    out="base::DOUBLE AS base, rank, id, src, trg, score",
+)
+
+# One selection of 500 per maximum n-gram order 1 to 4.
+ORDER_SWEEP_SQL = "WITH " + _decay(
+    _BULK_PAIRS,
+    _testset_grams("testsets/legal-01.en", 4) + """,
+feats AS (
+  SELECT DISTINCT m.max_order, phrase AS src_phrase, '' AS trg_phrase
+  FROM tgrams, (VALUES (1), (2), (3), (4)) m(max_order) WHERE n <= m.max_order AND phrase NOT IN ('.', ',')
+)""",
+    500,
+    groups=("max_order",),
+    out="max_order::BIGINT AS max_order, rank, id, src, trg, score",
+)
+
+_STEM_PAIRS = f"""{_CURRENT},
+st AS (
+  SELECT regexp_extract(file_path, '^(.*)\\.[^.]*$', 1) AS stem,
+         regexp_extract(file_path, '\\.([^.]*)$', 1) AS tag, line_no, text
+  FROM cur
+),
+two AS (SELECT stem FROM (SELECT DISTINCT stem, tag FROM st) GROUP BY stem
+        HAVING count(*) = 2 AND min(tag) = 'en' AND max(tag) = 'es'),
+pairs AS (
+  SELECT s.stem, s.line_no AS id, s.text AS src, t.text AS trg,
+         {_fields('s.text')} + {_fields('t.text')} AS size
+  FROM st s JOIN st t ON s.stem = t.stem AND s.line_no = t.line_no
+  WHERE s.tag = 'en' AND t.tag = 'es' AND s.stem IN (SELECT stem FROM two)
+)"""
+
+_LEGAL_SOURCE_FEATS = _LEGAL_FEATS + """,
+feats AS (SELECT DISTINCT phrase AS src_phrase, '' AS trg_phrase FROM tgrams WHERE phrase NOT IN ('.', ','))"""
+
+# The 100 best pairs of every English-Spanish stem, ranked within the stem.
+PER_CORPUS_SELECTION_SQL = "WITH " + _decay(
+    _STEM_PAIRS, _LEGAL_SOURCE_FEATS, 100, pools=("stem",), out="stem, rank, id, src, trg, score"
+).replace("PARTITION BY stem, src_phrase", "PARTITION BY stem, src_phrase").replace(
+    "ORDER BY norm_len, stem, id", "ORDER BY norm_len, id"
+).replace("ORDER BY score DESC, stem, id", "ORDER BY score DESC, id")
+
+# The 1,000 best pairs of all English-Spanish stems pooled, ties by stem then id.
+POOLED_SELECTION_SQL = "WITH " + _decay(
+    _STEM_PAIRS, _LEGAL_SOURCE_FEATS, 1000, pools=("stem",), out="rank, stem, id, src, trg, score"
+).replace("PARTITION BY stem, src_phrase", "PARTITION BY src_phrase").replace(
+    "PARTITION BY stem, NULL", "PARTITION BY NULL"
+)

@@ -52,6 +52,14 @@ CASES = {
     "word_counts_by_language": (jobs.word_counts_by_language_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
     "corpus_line_anomalies": (jobs.corpus_line_anomalies_job, sql.CORPUS_LINE_ANOMALIES_SQL),
     "validate_selection_requests": (jobs.validate_selection_requests_job, sql.VALIDATED_REQUESTS_SQL),
+    "select_by_feature_file": (jobs.select_by_feature_file_job, sql.FEATURE_FILE_SELECTION_SQL),
+    "phrase_pair_matches": (jobs.phrase_pair_matches_job, sql.PHRASE_PAIR_MATCHES_SQL),
+    "index_phrase_search": (jobs.index_phrase_search_job, sql.PHRASE_PAIR_MATCHES_SQL),
+    "select_mixed_features": (jobs.select_mixed_features_job, sql.MIXED_SELECTION_SQL),
+    "select_decay_base_sweep": (jobs.select_decay_base_sweep_job, sql.DECAY_BASE_SWEEP_SQL),
+    "select_order_sweep": (jobs.select_order_sweep_job, sql.ORDER_SWEEP_SQL),
+    "select_per_corpus": (jobs.select_per_corpus_job, sql.PER_CORPUS_SELECTION_SQL),
+    "select_from_all_corpora": (jobs.select_from_all_corpora_job, sql.POOLED_SELECTION_SQL),
     "stream_merge_line_deliveries": (jobs.stream_merge_line_deliveries_job, sql.MERGED_LINES_SQL),
     "stream_word_counts": (jobs.stream_word_counts_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
     "stream_pair_assembly": (jobs.stream_pair_assembly_job, sql.PREPARED_PAIRS_SQL),
