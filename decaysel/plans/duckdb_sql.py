@@ -412,6 +412,7 @@ def _decay(
     pools: tuple[str, ...] = (),
     max_order: int = 5,
     out: str = "rank, id, src, trg, score",
+    join_pairs: bool = True,
 ) -> str:
     """A selection over CTEs ``pairs(pools, id, src, trg, size)`` and
     ``feats(groups, src_phrase, trg_phrase)``; ``base`` may name a column of feats."""
@@ -471,7 +472,7 @@ top AS (
   SELECT row_number() OVER (PARTITION BY {sel}NULL ORDER BY score DESC, {p}id)::BIGINT AS rank, *
   FROM scored QUALIFY rank <= {n}
 )
-SELECT {out} FROM top JOIN pairs USING ({p}id)"""
+SELECT {out} FROM top""" + (f" JOIN pairs USING ({p}id)" if join_pairs else "")
 
 
 def _file_feats(path: str, name: str = "ffeats") -> str:
@@ -567,3 +568,97 @@ POOLED_SELECTION_SQL = "WITH " + _decay(
 ).replace("PARTITION BY stem, src_phrase", "PARTITION BY src_phrase").replace(
     "PARTITION BY stem, NULL", "PARTITION BY NULL"
 )
+
+
+_BENCH_FEATS = f"""btok AS (SELECT {_toks('text')} AS t FROM benchmark),
+bgrams AS (
+  SELECT array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT t, n, unnest(range(1, len(t) - n + 2)) AS i FROM btok, range(1, 4) r(n))
+),
+feats AS (SELECT DISTINCT phrase AS src_phrase, '' AS trg_phrase FROM bgrams WHERE phrase NOT IN ('.', ','))"""
+
+# The 20 best documents of every language (NULL is a language of its own).
+DOCUMENTS_BY_LANGUAGE_SQL = "WITH " + _decay(
+    f"""pairs AS (
+  SELECT lang, doc_id AS id, array_to_string({_toks('text')}, ' ') AS src, NULL::VARCHAR AS trg,
+         coalesce(len({_toks('text')}), 0) AS size
+  FROM documents
+)""",
+    _BENCH_FEATS,
+    20,
+    pools=("lang",),
+    max_order=3,
+    out="lang, rank, id, k, score",
+    join_pairs=False,
+)
+
+# The 100 best single document lines; id = doc_id * 100000 + line index.
+DOCUMENT_LINES_SQL = "WITH " + _decay(
+    f"""dl AS (SELECT doc_id, string_split_regex(text, '\\r?\\n') AS ls FROM documents),
+li AS (SELECT doc_id, i - 1 AS line_index, ls[i] AS line FROM (SELECT doc_id, ls, unnest(range(1, len(ls) + 1)) AS i FROM dl)),
+pairs AS (
+  SELECT doc_id * 100000 + line_index AS id, array_to_string({_toks('line')}, ' ') AS src, NULL::VARCHAR AS trg,
+         len({_toks('line')}) AS size
+  FROM li WHERE len({_toks('line')}) > 0
+)""",
+    _BENCH_FEATS,
+    100,
+    max_order=3,
+    out="rank, id, (id // 100000)::BIGINT AS doc_id, size::BIGINT AS size, k, score",
+    join_pairs=False,
+)
+
+TOKEN_INDEX_SQL = f"""WITH {_CURRENT},
+{_pairs('crawl/bulk.en', 'crawl/bulk.es')},
+sides AS (
+  SELECT 'src' AS side, id, {_toks('src')} AS t FROM pairs
+  UNION ALL SELECT 'trg' AS side, id, {_toks('trg')} AS t FROM pairs
+)
+SELECT side, id, (i - 1)::BIGINT AS pos, t[i] AS token
+FROM (SELECT side, id, t, unnest(range(1, len(t) + 1)) AS i FROM sides)"""
+
+TOKENIZED_LINES_SQL = f"""WITH {_CURRENT}
+SELECT file_path, line_no, {_toks('text')} AS tokens FROM cur"""
+
+TESTSET_OOV_SQL = f"""WITH {_CURRENT},
+corpus_tokens AS (SELECT DISTINCT unnest({_toks('text')}) AS token FROM cur WHERE file_path = 'crawl/bulk.en'),
+test_tokens AS (
+  SELECT unnest({_toks('text')}) AS token
+  FROM (SELECT DISTINCT line_no, text FROM testset_lines WHERE file_path = 'testsets/news-01.en')
+)
+SELECT token, count(*) AS occurrences FROM test_tokens
+WHERE token NOT IN (SELECT token FROM corpus_tokens) GROUP BY token"""
+
+TESTSET_COVERAGE_SQL = f"""WITH {_CURRENT},
+ctok AS (SELECT {_toks('text')} AS t FROM cur WHERE file_path = 'crawl/bulk.en'),
+cg AS (
+  SELECT DISTINCT array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT t, n, unnest(range(1, len(t) - n + 2)) AS i FROM ctok, range(1, 4) r(n))
+),
+tl AS (SELECT DISTINCT file_path, line_no, text FROM testset_lines),
+tt AS (SELECT file_path, {_toks('text')} AS t FROM tl),
+tg AS (
+  SELECT DISTINCT file_path, array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT file_path, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM tt, range(1, 4) r(n))
+),
+per AS (
+  SELECT file_path, count(*) AS ngrams, count(*) FILTER (WHERE phrase IN (SELECT phrase FROM cg)) AS covered
+  FROM tg WHERE phrase NOT IN ('.', ',') GROUP BY file_path
+)
+SELECT f.file_path, coalesce(ngrams, 0) AS ngrams, coalesce(covered, 0) AS covered,
+       CASE WHEN coalesce(ngrams, 0) > 0 THEN covered::DOUBLE / ngrams END AS share
+FROM (SELECT DISTINCT file_path FROM testset_lines) f LEFT JOIN per USING (file_path)"""
+
+SELECTION_SUMMARY_SQL = _STAGES + """
+SELECT (SELECT count(*) FROM top) AS pairs,
+       coalesce((SELECT sum(size) FROM top), 0)::BIGINT AS total_size,
+       (SELECT count(*) FROM fphr) AS features,
+       (SELECT count(DISTINCT phrase) FROM matches WHERE id IN (SELECT id FROM top)) AS covered,
+       (SELECT min(score) FROM top) AS min_score,
+       (SELECT max(score) FROM top) AS max_score"""
+
+SELECTION_FEATURE_COVERAGE_SQL = _STAGES + """
+SELECT f.phrase,
+       (SELECT count(*) FROM matches m WHERE m.phrase = f.phrase) AS in_corpus,
+       (SELECT count(*) FROM matches m WHERE m.phrase = f.phrase AND m.id IN (SELECT id FROM top)) AS in_selection
+FROM fphr f"""

@@ -60,6 +60,14 @@ CASES = {
     "select_order_sweep": (jobs.select_order_sweep_job, sql.ORDER_SWEEP_SQL),
     "select_per_corpus": (jobs.select_per_corpus_job, sql.PER_CORPUS_SELECTION_SQL),
     "select_from_all_corpora": (jobs.select_from_all_corpora_job, sql.POOLED_SELECTION_SQL),
+    "select_documents_by_language": (jobs.select_documents_by_language_job, sql.DOCUMENTS_BY_LANGUAGE_SQL),
+    "select_document_lines_for_benchmark": (jobs.select_document_lines_for_benchmark_job, sql.DOCUMENT_LINES_SQL),
+    "token_index": (jobs.token_index_job, sql.TOKEN_INDEX_SQL),
+    "tokenize_lines": (jobs.tokenize_lines_job, sql.TOKENIZED_LINES_SQL),
+    "testset_oov_words": (jobs.testset_oov_words_job, sql.TESTSET_OOV_SQL),
+    "testset_coverage": (jobs.testset_coverage_job, sql.TESTSET_COVERAGE_SQL),
+    "selection_summary": (jobs.selection_summary_job, sql.SELECTION_SUMMARY_SQL),
+    "selection_feature_coverage": (jobs.selection_feature_coverage_job, sql.SELECTION_FEATURE_COVERAGE_SQL),
     "stream_merge_line_deliveries": (jobs.stream_merge_line_deliveries_job, sql.MERGED_LINES_SQL),
     "stream_word_counts": (jobs.stream_word_counts_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
     "stream_pair_assembly": (jobs.stream_pair_assembly_job, sql.PREPARED_PAIRS_SQL),
