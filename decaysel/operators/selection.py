@@ -101,7 +101,14 @@ def fetch_pairs(
     per selection, which bounds the broadcast side."""
     cols = list(keys) + list(ids)
     text = corpus.select(*cols, "src", "trg")
-    return text.join(bounded_broadcast(top, max_rows), cols, "inner")
+    winners = bounded_broadcast(top.select(*[F.col(c).alias(f"_w_{c}") for c in cols], *[c for c in top.columns if c not in cols]), max_rows)
+    # Null-safe keys: a NULL pool (for example a NULL language) is a pool of its own.
+    cond = None
+    for c in cols:
+        eq = text[c].eqNullSafe(winners[f"_w_{c}"])
+        cond = eq if cond is None else cond & eq
+    joined = text.join(winners, cond, "inner")
+    return joined.drop(*[f"_w_{c}" for c in cols])
 
 
 def decay_selection(

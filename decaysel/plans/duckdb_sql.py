@@ -421,6 +421,7 @@ def _decay(
     p = "".join(f"{c}, " for c in pools)
     sel = g + p
     pool_eq = "".join(f" AND t.{c} IS NOT DISTINCT FROM s.{c}" for c in pools)
+    sel_eq = "".join(f" AND m.{c} IS NOT DISTINCT FROM kk.{c}" for c in (*groups, *pools))
     return f"""{pairs},
 {feats},
 ctok AS (SELECT {p}id, size, {_toks('src')} AS t FROM pairs),
@@ -444,7 +445,9 @@ matches AS (
     SELECT 1 FROM trggrams t WHERE t.id = s.id AND t.phrase = f.trg_phrase{pool_eq})
 ),
 kk AS (SELECT {sel}id, count(*) AS k FROM matches GROUP BY ALL),
-normed AS (SELECT m.*, kk.k, m.size::DOUBLE / kk.k AS norm_len FROM matches m JOIN kk USING ({sel}id)),
+normed AS (
+  SELECT m.*, kk.k, m.size::DOUBLE / kk.k AS norm_len FROM matches m JOIN kk ON m.id = kk.id{sel_eq}
+),
 ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY {sel}src_phrase, trg_phrase ORDER BY norm_len, {p}id) - 1 AS pos
