@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decaysel.functions.text import collapsed_ngrams, tokens
-from decaysel.operators.joins import small_side, spread
+from decaysel.operators.joins import BROADCAST_LIMIT_BYTES, small_side, spread
 
 
 def phrase_orders(phrases: DataFrame, col: str) -> list[int]:
@@ -40,6 +40,22 @@ def phrase_orders(phrases: DataFrame, col: str) -> list[int]:
     return sorted(int(r[0]) for r in rows)
 
 
+def feature_profile(feats: DataFrame) -> tuple[list[int], list[int], bool]:
+    """One pass over a feature table: the n-gram orders of its source and target
+    phrases, and whether it is small enough to broadcast (its measured size,
+    which also bounds every projection of it)."""
+    src_n = F.size(F.split(F.col("src_phrase"), " "))
+    trg_n = F.size(F.split(F.col("trg_phrase"), " "))
+    row = feats.agg(
+        F.collect_set(F.when(F.col("src_phrase") != F.lit(""), src_n)).alias("s"),
+        F.collect_set(F.when(F.col("trg_phrase") != F.lit(""), trg_n)).alias("t"),
+        F.sum(
+            F.octet_length("src_phrase") + F.octet_length("trg_phrase") + F.lit(16 + 8 * len(feats.columns))
+        ).alias("b"),
+    ).collect()[0]
+    return sorted(int(x) for x in row["s"]), sorted(int(x) for x in row["t"]), (row["b"] or 0) <= BROADCAST_LIMIT_BYTES
+
+
 def side_ngrams(
     corpus: DataFrame,
     side: str,
@@ -81,6 +97,8 @@ def match_source_phrases(
     keys: Sequence[str] = (),
     carry: Sequence[str] = ("size",),
     side: str = "src",
+    orders: list[int] | None = None,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Every (phrase, pair) where the phrase occurs on ``side`` of the pair.
 
@@ -90,14 +108,16 @@ def match_source_phrases(
     The result is hash-partitioned on ``keys + ids``.
     """
     ids, keys, carry = list(ids), list(keys), list(carry)
-    orders = phrase_orders(phrases, phrase_col)
+    if orders is None:
+        orders = phrase_orders(phrases, phrase_col)
     out_cols = keys + [phrase_col] + ids + ["freq", f"{side}_tokens"] + carry
     if not orders:
         types = dict(corpus.dtypes) | dict(phrases.dtypes)
         types.update({"freq": "bigint", f"{side}_tokens": "bigint"})
         return _empty_like(corpus, [(c, types[c]) for c in out_cols])
     grams = side_ngrams(corpus, side, orders, keys + ids + carry, phrase_col)
-    wanted = small_side(phrases.select(*keys, phrase_col).where(F.col(phrase_col) != F.lit("")))
+    wanted = phrases.select(*keys, phrase_col).where(F.col(phrase_col) != F.lit(""))
+    wanted = small_side(wanted) if broadcast is None else (F.broadcast(wanted) if broadcast else wanted)
     hits = grams.join(wanted, keys + [phrase_col], "inner")
     return (
         hits.repartition(*[F.col(c) for c in keys + ids])
@@ -151,18 +171,25 @@ def match_phrase_pairs(
     """
     ids, keys, groups, carry = list(ids), list(keys), list(groups), list(carry)
     feats = features.select(*groups, *keys, "src_phrase", "trg_phrase").distinct()
+    src_orders, trg_orders, small = feature_profile(feats)
+
+    def side(df: DataFrame) -> DataFrame:
+        # Broadcast only when the whole feature table was measured small.
+        return F.broadcast(df) if small else df
+
     src_phrases = feats.select(*keys, "src_phrase").distinct()
-    src_hits = match_source_phrases(corpus, src_phrases, "src_phrase", ids, keys, carry, "src")
-    cand = src_hits.join(small_side(feats), keys + ["src_phrase"], "inner")
+    src_hits = match_source_phrases(
+        corpus, src_phrases, "src_phrase", ids, keys, carry, "src", orders=src_orders, broadcast=small
+    )
+    cand = src_hits.join(side(feats), keys + ["src_phrase"], "inner")
     source_only = cand.where(F.col("trg_phrase") == F.lit(""))
     bilingual = cand.where(F.col("trg_phrase") != F.lit(""))
 
     trg_phrases = feats.where(F.col("trg_phrase") != F.lit("")).select(*keys, "trg_phrase").distinct()
-    orders = phrase_orders(trg_phrases, "trg_phrase")
     out_cols = groups + keys + ["src_phrase", "trg_phrase"] + ids + ["freq", "src_tokens"] + carry
-    if orders:
-        trg_grams = side_ngrams(corpus, "trg", orders, keys + ids, "trg_phrase")
-        trg_hits = trg_grams.join(small_side(trg_phrases), keys + ["trg_phrase"], "left_semi").select(
+    if trg_orders:
+        trg_grams = side_ngrams(corpus, "trg", trg_orders, keys + ids, "trg_phrase")
+        trg_hits = trg_grams.join(side(trg_phrases), keys + ["trg_phrase"], "left_semi").select(
             *keys, *ids, "trg_phrase"
         )
         bilingual = bilingual.join(trg_hits, keys + ids + ["trg_phrase"], "left_semi")

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from decaysel.operators.joins import bounded_broadcast
+from decaysel.operators.joins import bounded_broadcast, small_side
 from decaysel.operators.matching import match_phrase_pairs
 from decaysel.operators.ranking import top_n
 from decaysel.operators.scoring import (
@@ -80,8 +80,8 @@ def decay_plan(
     matches = match_phrase_pairs(corpus, feats, ids=ids, keys=keys, groups=groups, carry=["size"])
     if params:
         settings = features.select(*groups, *keys, *params).distinct()
-        # One row per selection: a small, bounded side.
-        matches = matches.join(F.broadcast(settings), groups + keys, "inner")
+        # One row per selection.
+        matches = matches.join(small_side(settings), groups + keys, "inner")
     normed = with_norm_len(matches, [], pair_key)
     kept = feature_positions(normed, FEATURE_COLS, groups + keys + pools, ids, limit=limit, tie_break=tie_break)
     carry_params = [c for c in params if c != base]

@@ -86,7 +86,7 @@ def frequent_tokens(
     summaries = _lang_tokens(current).mapInPandas(_summaries(counters), schema)
     merged = summaries.groupBy("lang", "token").agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
     totals = merged.where(F.col("token").isNull()).select("lang", F.col("total").alias("lang_total"))
-    estimates = merged.where(F.col("token").isNotNull()).join(F.broadcast(totals), "lang")
+    estimates = merged.where(F.col("token").isNotNull()).join(small_side(totals), "lang")
     keep = F.col("count") >= (F.lit(support) - F.lit(slack)) * F.col("lang_total")
     return estimates.where(keep).select("lang", "token", F.col("count").cast("bigint").alias("approx_count"))
 

@@ -31,6 +31,7 @@ from decaysel.operators.scoring import (
     with_norm_len,
 )
 from decaysel.operators import greedy, sketches
+from decaysel.operators.joins import bounded_broadcast
 from decaysel.operators.selection import decay_plan, fetch_pairs
 from decaysel.plans import deliveries, incremental, prepare, reports, requests, select
 from decaysel.plans.storage import fresh_dir, materialize
@@ -597,7 +598,7 @@ def greedy_decay_selection_job(spark: SparkSession, tables_dir: str) -> DataFram
     matches = materialize(_matches(spark, tables_dir).select("phrase", "id", "size"))
     steps = greedy.greedy_selection(matches, 200, BASE)
     text = corpus.select("id", "src", "trg")
-    return text.join(F.broadcast(steps), "id").select("step", "id", "value", "src", "trg")
+    return text.join(bounded_broadcast(steps, 200), "id").select("step", "id", "value", "src", "trg")
 
 
 def select_from_prepared_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:

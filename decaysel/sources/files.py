@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from decaysel.operators.corpus import split_path
+from decaysel.operators.joins import small_side
 
 SAVE_MODES = ("errorifexists", "error", "overwrite")
 
@@ -34,8 +35,8 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     blocks = raw.groupBy("_file", "_block").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    # One row per input block: a small side.
-    numbered = raw.join(F.broadcast(blocks), ["_file", "_block"])
+    # One row per input block.
+    numbered = raw.join(small_side(blocks), ["_file", "_block"])
     return numbered.select(
         (F.col("_offset") + F.col("_rid") - F.col("_first")).cast("bigint").alias("line_no"), "text"
     )
