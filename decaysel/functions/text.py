@@ -98,22 +98,6 @@ def ngram_structs(toks: Column | str, orders: Iterable[int]) -> Column:
     return F.flatten(per_order)
 
 
-def ngram_phrases(toks: Column | str, orders: Iterable[int]) -> Column:
-    """Array of the n-gram strings of ``toks`` for the given orders."""
-    t = _col(toks)
-    wanted = F.array(*[F.lit(int(n)) for n in sorted(set(orders))])
-    usable = F.filter(wanted, lambda n: n <= F.size(t))
-    return F.flatten(
-        F.transform(
-            usable,
-            lambda n: F.transform(
-                F.sequence(F.lit(0), F.size(t) - n),
-                lambda i: F.array_join(F.slice(t, i + 1, n), " "),
-            ),
-        )
-    )
-
-
 def collapsed_ngrams(collapsed: Column | str, orders: Iterable[int]) -> Column:
     """Array of the n-grams of a text whose tokens are separated by single
     spaces (as :func:`collapse_whitespace` leaves them), for the given orders.

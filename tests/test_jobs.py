@@ -188,3 +188,43 @@ def test_batched_requests_equal_single_selections(spark, tables):
         want = select.select_pairs(corpus, feats, n, None, base)
         got = batch.where(F.col("request_id") == r["request_id"]).drop("request_id")
         assert normalize(got.collect()) == normalize(want.collect()), r["request_id"]
+
+
+def test_incremental_preparation_in_any_batching_equals_full(spark, tables, scratch):
+    from decaysel.plans import incremental
+
+    lines = jobs.corpus_lines(spark, tables)
+    full = jobs.select.oriented_corpus(lines, jobs.STEM, jobs.SRC_TAG, jobs.TRG_TAG)
+    for cuts in (["2026-04-01 00:00:00"], ["2026-02-01 00:00:00", "2026-03-15 00:00:00", "2026-06-01 00:00:00"]):
+        state = os.path.join(scratch, "state-" + str(len(cuts)))
+        for cut in [*cuts, None]:
+            seen = lines if cut is None else lines.where(F.col("ingested_at") <= F.lit(cut).cast("timestamp"))
+            got = incremental.incremental_prepare(spark, seen, state, jobs.SRC_FILE, jobs.TRG_FILE)
+        # A run with nothing new changes nothing.
+        again = incremental.incremental_prepare(spark, lines, state, jobs.SRC_FILE, jobs.TRG_FILE)
+        assert normalize(got.collect()) == normalize(full.collect())
+        assert normalize(again.collect()) == normalize(full.collect())
+        counts = incremental.read_word_counts(spark, state)
+        want = jobs.word_counts_job(spark, tables)
+        assert normalize(counts.collect()) == normalize(want.collect())
+
+
+def test_pairing_rejects_equal_tags_and_missing_files(spark, tables):
+    from decaysel.operators.corpus import pair_side_files
+
+    lines = jobs.corpus_lines(spark, tables)
+    with pytest.raises(ValueError):
+        pair_side_files(lines, "crawl/bulk.en", "other/bulk.en")
+    with pytest.raises(ValueError):
+        pair_side_files(lines, "crawl/bulk.en", "crawl/bulk.xx")
+
+
+def test_run_one_request_fails_with_the_reason(spark, tables, scratch):
+    inputs = jobs._request_inputs(spark, tables)
+    checked = requests.validate_requests(*inputs).where("status = 'rejected'").collect()
+    bad = checked[0]
+    with pytest.raises(ValueError, match=bad["reason"]):
+        requests.run_one_request(spark, bad["request_id"], *inputs, os.path.join(scratch, "one"))
+    with pytest.raises(KeyError):
+        requests.run_one_request(spark, -1, *inputs, os.path.join(scratch, "none"))
+    assert not os.path.exists(os.path.join(scratch, "one"))
