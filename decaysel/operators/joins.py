@@ -49,7 +49,10 @@ def spread(df: DataFrame) -> DataFrame:
     """``df`` round-robin repartitioned when it has fewer partitions than the
     cluster has cores (for example one large file in a single row group), so
     the expensive per-row work after it runs in parallel.  Inputs already
-    split into many partitions are returned unchanged, with no shuffle."""
+    split into many partitions are returned unchanged, with no shuffle.
+
+    Meant for plain scans: counting the partitions of a plan that contains a
+    shuffle would run that shuffle first."""
     sc = df.sparkSession.sparkContext
     cores = sc.defaultParallelism
     if df.rdd.getNumPartitions() < cores:

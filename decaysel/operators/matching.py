@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decaysel.functions.text import collapsed_ngrams, tokens
-from decaysel.operators.joins import BROADCAST_LIMIT_BYTES, small_side, spread
+from decaysel.operators.joins import BROADCAST_LIMIT_BYTES, small_side
 
 
 def phrase_orders(phrases: DataFrame, col: str) -> list[int]:
@@ -71,7 +71,7 @@ def side_ngrams(
     # Tokens are found once; the text is rebuilt with single spaces, and the
     # n-grams are cut from it by regular-expression scans.  The token count
     # is taken before the explode so no array rides along the generated rows.
-    with_tokens = spread(corpus).select(*keep, tokens(side).alias("_toks")).select(
+    with_tokens = corpus.select(*keep, tokens(side).alias("_toks")).select(
         *keep,
         F.size("_toks").cast("bigint").alias(f"{side}_tokens"),
         F.array_join("_toks", " ").alias("_text"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from decaysel.functions.text import DEFAULT_STOP_PHRASES, collapse_whitespace, tokens
 from decaysel.operators.features import text_ngrams
+from decaysel.operators.joins import spread
 
 # Ids of document lines: doc_id times this, plus the 0-based line index.
 LINE_ID_STRIDE = 100_000
@@ -24,7 +25,7 @@ def documents_corpus(documents: DataFrame, id_col: str = "doc_id", text_col: str
     ``size`` is the token count of the collapsed text (0 for NULL or blank).
     """
     toks = tokens(text_col)
-    return documents.select(
+    return spread(documents).select(
         F.col(id_col).cast("bigint").alias("id"),
         F.array_join(toks, " ").alias("src"),
         F.lit(None).cast("string").alias("trg"),
@@ -41,7 +42,7 @@ def document_lines_corpus(
     Lines split at LF (a CR before it is removed); blank lines are dropped
     but still count in the line index, so ``id = doc_id * stride + index``.
     """
-    lines = documents.select(
+    lines = spread(documents).select(
         F.col(id_col).cast("bigint").alias("doc_id"),
         F.posexplode(F.split(F.col(text_col), "\r?\n", -1)).alias("line_index", "line"),
     )
