@@ -26,17 +26,12 @@ def split_path(file_path: str) -> tuple[str, str]:
 def require_files(lines: DataFrame, *file_paths: str) -> None:
     """Raises ``ValueError`` unless every file has at least one delivered row.
 
-    One small job: the scan filters on ``file_path`` and stops at the first
-    row of each file.
+    One small job per file: the scan filters on ``file_path`` and stops at
+    the first row found.
     """
-    present = {
-        r[0]
-        for r in lines.where(F.col("file_path").isin(*file_paths))
-        .groupBy("file_path")
-        .agg(F.lit(1))
-        .collect()
-    }
-    missing = [p for p in file_paths if p not in present]
+    missing = [
+        p for p in file_paths if not lines.where(F.col("file_path") == F.lit(p)).select("file_path").take(1)
+    ]
     if missing:
         raise ValueError(f"no rows for side file(s): {', '.join(missing)}")
 
