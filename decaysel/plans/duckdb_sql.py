@@ -665,3 +665,21 @@ SELECT f.phrase,
        (SELECT count(*) FROM matches m WHERE m.phrase = f.phrase) AS in_corpus,
        (SELECT count(*) FROM matches m WHERE m.phrase = f.phrase AND m.id IN (SELECT id FROM top)) AS in_selection
 FROM fphr f"""
+
+ALL_CORPORA_PAIRS_SQL = f"""WITH {_CURRENT},
+st AS (
+  SELECT regexp_extract(file_path, '^(.*)\\.[^.]*$', 1) AS stem,
+         regexp_extract(file_path, '\\.([^.]*)$', 1) AS tag, line_no, text
+  FROM cur
+),
+two AS (
+  SELECT stem, min(tag) AS a, max(tag) AS b FROM (SELECT DISTINCT stem, tag FROM st)
+  GROUP BY stem HAVING count(*) = 2
+)
+SELECT s.stem, s.line_no AS id, two.a AS src_lang, two.b AS trg_lang, s.text AS src, t.text AS trg,
+       ({_fields('s.text')} + {_fields('t.text')})::BIGINT AS size
+FROM st s JOIN two ON s.stem = two.stem AND s.tag = two.a
+JOIN st t ON t.stem = s.stem AND t.line_no = s.line_no AND t.tag = two.b"""
+
+EXPORTED_FEATURE_LINES_SQL = f"""WITH {_testset_grams('testsets/legal-01.en')}
+SELECT DISTINCT phrase AS line FROM tgrams"""
