@@ -413,15 +413,17 @@ def _decay(
     max_order: int = 5,
     out: str = "rank, id, src, trg, score",
     join_pairs: bool = True,
+    keys: tuple[str, ...] = (),
 ) -> str:
     """A selection over CTEs ``pairs(pools, id, src, trg, size)`` and
     ``feats(groups, src_phrase, trg_phrase)``; ``base`` may name a column of feats."""
     cap = n if cap is None else cap
     g = "".join(f"{c}, " for c in groups)
-    p = "".join(f"{c}, " for c in pools)
+    p = "".join(f"{c}, " for c in (*keys, *pools))
     sel = g + p
-    pool_eq = "".join(f" AND t.{c} IS NOT DISTINCT FROM s.{c}" for c in pools)
-    sel_eq = "".join(f" AND m.{c} IS NOT DISTINCT FROM kk.{c}" for c in (*groups, *pools))
+    using = "".join(f", {c}" for c in keys)
+    pool_eq = "".join(f" AND t.{c} IS NOT DISTINCT FROM s.{c}" for c in (*keys, *pools))
+    sel_eq = "".join(f" AND m.{c} IS NOT DISTINCT FROM kk.{c}" for c in (*groups, *keys, *pools))
     return f"""{pairs},
 {feats},
 ctok AS (SELECT {p}id, size, {_toks('src')} AS t FROM pairs),
@@ -439,8 +441,8 @@ trggrams AS (
   FROM (SELECT {p}id, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM trgtok, range(1, {max_order} + 1) r(n))
 ),
 matches AS (
-  SELECT f.*, s.* EXCLUDE (src_phrase)
-  FROM smatch s JOIN feats f USING (src_phrase)
+  SELECT f.*, s.* EXCLUDE (src_phrase{using})
+  FROM smatch s JOIN feats f USING (src_phrase{using})
   WHERE f.trg_phrase = '' OR EXISTS (
     SELECT 1 FROM trggrams t WHERE t.id = s.id AND t.phrase = f.trg_phrase{pool_eq})
 ),
@@ -683,3 +685,46 @@ JOIN st t ON t.stem = s.stem AND t.line_no = s.line_no AND t.tag = two.b"""
 
 EXPORTED_FEATURE_LINES_SQL = f"""WITH {_testset_grams('testsets/legal-01.en')}
 SELECT DISTINCT phrase AS line FROM tgrams"""
+
+
+# Two selections of 1,000 (legal-01 and it-01) compared by id.
+SELECTION_OVERLAP_SQL = f"""WITH
+a AS ({TESTSET_SELECTION_SQL}),
+b AS ({_testset_selection("crawl/bulk.en", "crawl/bulk.es", "testsets/it-01.en", 1000)}),
+c AS (
+  SELECT (SELECT count(*) FROM a) AS in_a, (SELECT count(*) FROM b) AS in_b,
+         (SELECT count(*) FROM a JOIN b USING (id)) AS "both"
+)
+SELECT in_a, in_b, "both",
+       CASE WHEN in_a + in_b - "both" > 0 THEN "both"::DOUBLE / (in_a + in_b - "both") END AS jaccard
+FROM c"""
+
+# One selection of 100 per English or Spanish test set, its side as source.
+EVERY_TESTSET_SELECTION_SQL = "WITH " + _decay(
+    f"""{_CURRENT},
+pairs AS (
+  SELECT d.lang_from, s.line_no AS id, s.text AS src, t.text AS trg,
+         {_fields('s.text')} + {_fields('t.text')} AS size
+  FROM (VALUES ('en', 'es'), ('es', 'en')) d(lang_from, lang_to)
+  JOIN cur s ON s.file_path = 'crawl/bulk.' || d.lang_from
+  JOIN cur t ON t.file_path = 'crawl/bulk.' || d.lang_to AND t.line_no = s.line_no
+)""",
+    f"""tl AS (
+  SELECT DISTINCT file_path, line_no, text, regexp_extract(file_path, '\\.([^.]*)$', 1) AS lang_from
+  FROM testset_lines
+),
+tt AS (SELECT file_path, lang_from, {_toks('text')} AS t FROM tl WHERE lang_from IN ('en', 'es')),
+tg AS (
+  SELECT file_path, lang_from, array_to_string(t[i:i + n - 1], ' ') AS phrase
+  FROM (SELECT file_path, lang_from, t, n, unnest(range(1, len(t) - n + 2)) AS i FROM tt, range(1, 4) r(n))
+),
+feats AS (
+  SELECT DISTINCT file_path, lang_from, phrase AS src_phrase, '' AS trg_phrase
+  FROM tg WHERE phrase NOT IN ('.', ',')
+)""",
+    100,
+    groups=("file_path",),
+    keys=("lang_from",),
+    max_order=3,
+    out="file_path, rank, id, src, trg, score",
+)

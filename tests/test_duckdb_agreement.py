@@ -70,6 +70,8 @@ CASES = {
     "selection_feature_coverage": (jobs.selection_feature_coverage_job, sql.SELECTION_FEATURE_COVERAGE_SQL),
     "prepare_all_corpora": (jobs.prepare_all_corpora_job, sql.ALL_CORPORA_PAIRS_SQL),
     "export_feature_file": (jobs.export_feature_file_job, sql.EXPORTED_FEATURE_LINES_SQL),
+    "selection_overlap": (jobs.selection_overlap_job, sql.SELECTION_OVERLAP_SQL),
+    "select_for_every_testset": (jobs.select_for_every_testset_job, sql.EVERY_TESTSET_SELECTION_SQL),
     "stream_merge_line_deliveries": (jobs.stream_merge_line_deliveries_job, sql.MERGED_LINES_SQL),
     "stream_word_counts": (jobs.stream_word_counts_job, sql.WORD_COUNTS_BY_LANGUAGE_SQL),
     "stream_pair_assembly": (jobs.stream_pair_assembly_job, sql.PREPARED_PAIRS_SQL),
