@@ -15,8 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from decaysel.functions.text import DEFAULT_STOP_PHRASES
-from decaysel.operators.corpus import duplicate_pairs, orient, pair_side_files, pair_sizes, token_index, word_counts
-from decaysel.operators.features import feature_file_features, rejected_lines, text_ngrams
+from decaysel.operators.corpus import (
+    corpus_stats,
+    duplicate_pairs,
+    orient,
+    pair_side_files,
+    pair_sizes,
+    token_index,
+    word_counts,
+)
+from decaysel.operators.features import rejected_lines, text_ngrams
 from decaysel.operators.matching import (
     feature_hit_counts,
     match_phrase_pairs,
@@ -39,6 +47,8 @@ from decaysel.streaming import jobs as streams
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
 from decaysel.sources.files import read_text_in_order, write_phrases
 from decaysel.sources.lines import (
+    CORPUS_LINES_SCHEMA,
+    PHRASE_LINES_SCHEMA,
     current_lines,
     lines_as_of,
     read_corpus_lines,
@@ -152,8 +162,6 @@ def word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_stats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from decaysel.operators.corpus import corpus_stats
-
     return corpus_stats(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE)
 
 
@@ -526,8 +534,6 @@ def run_one_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from decaysel.sources.lines import CORPUS_LINES_SCHEMA
-
     return streams.stream_source(spark, _t(tables_dir, "corpus_lines"), CORPUS_LINES_SCHEMA)
 
 
@@ -569,8 +575,6 @@ def stream_corpus_stems_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_feature_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from decaysel.sources.lines import PHRASE_LINES_SCHEMA
-
     source = streams.stream_source(spark, _t(tables_dir, "phrase_lines"), PHRASE_LINES_SCHEMA)
     features, _ = streams.stream_feature_lines(spark, source, fresh_dir(spark, "stream-features"))
     return features

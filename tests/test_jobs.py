@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decaysel.operators import greedy, sketches
-from decaysel.operators.matching import match_phrase_pairs, match_phrases, token_index_search
+from decaysel.operators.matching import match_phrase_pairs, token_index_search
 from decaysel.operators.corpus import token_index
 from decaysel.plans import deliveries, jobs, requests, select
 from decaysel.plans.reports import token_frequencies
