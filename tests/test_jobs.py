@@ -228,3 +228,17 @@ def test_run_one_request_fails_with_the_reason(spark, tables, scratch):
     with pytest.raises(KeyError):
         requests.run_one_request(spark, -1, *inputs, os.path.join(scratch, "none"))
     assert not os.path.exists(os.path.join(scratch, "one"))
+
+
+def test_feature_file_round_trip(spark, tables, scratch):
+    from decaysel.operators.features import feature_file_features
+    from decaysel.sources.files import read_lines, write_phrases
+
+    grams = select.testset_phrases(jobs.testset_lines(spark, tables), jobs.TESTSET, 3)
+    out = os.path.join(scratch, "features")
+    write_phrases(grams, out)
+    back = feature_file_features(read_lines(spark, out, line_sep="\n").withColumnRenamed("text", "line"))
+    # Phrases holding the separator token cannot come back as source-only features.
+    want = grams.where(~F.col("phrase").isin(".", ",") & ~F.col("phrase").contains("|||"))
+    got = back.where(~F.col("src_phrase").contains("|||") & (F.col("trg_phrase") == ""))
+    assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in want.select("phrase").collect())
