@@ -242,3 +242,13 @@ def test_feature_file_round_trip(spark, tables, scratch):
     want = grams.where(~F.col("phrase").isin(".", ",") & ~F.col("phrase").contains("|||"))
     got = back.where(~F.col("src_phrase").contains("|||") & (F.col("trg_phrase") == ""))
     assert sorted(r[0] for r in got.collect()) == sorted(r[0] for r in want.select("phrase").collect())
+
+
+def test_pairing_shuffle_is_shared_with_the_text_fetch(spark, tables):
+    lines = jobs.corpus_lines(spark, tables)
+    corpus = select.oriented_corpus(lines, jobs.STEM, jobs.SRC_TAG, jobs.TRG_TAG)
+    sel = select.select_pairs(corpus, select.testset_features(jobs.testset_lines(spark, tables), jobs.TESTSET), 100)
+    sel.collect()
+    plan = sel._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan
+    assert "WindowGroupLimit" in plan and "TakeOrderedAndProject" in plan
