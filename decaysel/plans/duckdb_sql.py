@@ -236,10 +236,10 @@ FROM pairs GROUP BY src, trg HAVING count(*) >= 2"""
 
 MERGED_LINES_SQL = f"""WITH {_CURRENT},
 v AS (SELECT file_path, line_no, count(DISTINCT ingested_at) AS versions FROM corpus_lines GROUP BY ALL)
-SELECT cur.file_path, cur.line_no, cur.text, cur.ingested_at, v.versions
+SELECT cur.file_path, cur.line_no, cur.text, cur.ingested_at AT TIME ZONE 'UTC' AS ingested_at, v.versions
 FROM cur JOIN v USING (file_path, line_no)"""
 
-LINES_AS_OF_SQL = """SELECT file_path, line_no, text, ingested_at FROM corpus_lines
+LINES_AS_OF_SQL = """SELECT file_path, line_no, text, ingested_at AT TIME ZONE 'UTC' AS ingested_at FROM corpus_lines
 WHERE ingested_at <= TIMESTAMPTZ '2026-04-01 00:00:00+00'
 QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY ingested_at DESC) = 1"""
 
@@ -258,7 +258,8 @@ lasts AS (
   SELECT file_path, line_no, text AS last_text FROM corpus_lines
   QUALIFY row_number() OVER (PARTITION BY file_path, line_no ORDER BY ingested_at DESC) = 1
 )
-SELECT g.file_path, g.line_no, first_text, last_text, first_ingested, last_ingested, versions
+SELECT g.file_path, g.line_no, first_text, last_text,
+       first_ingested AT TIME ZONE 'UTC' AS first_ingested, last_ingested AT TIME ZONE 'UTC' AS last_ingested, versions
 FROM g JOIN firsts USING (file_path, line_no) JOIN lasts USING (file_path, line_no)
 WHERE texts >= 2"""
 
@@ -272,7 +273,9 @@ f AS (
          min(ingested_at) AS first_ingested, max(ingested_at) AS last_ingested, count(*) AS rows_delivered
   FROM l GROUP BY stem, tag
 )
-SELECT *, count(*) OVER (PARTITION BY stem) AS sides FROM f"""
+SELECT stem, tag, lines, first_line, last_line, first_ingested AT TIME ZONE 'UTC' AS first_ingested,
+       last_ingested AT TIME ZONE 'UTC' AS last_ingested, rows_delivered, count(*) OVER (PARTITION BY stem) AS sides
+FROM f"""
 
 LINE_COUNT_MISMATCHES_SQL = """WITH l AS (
   SELECT DISTINCT regexp_extract(file_path, '^(.*)\\.[^.]*$', 1) AS stem,
