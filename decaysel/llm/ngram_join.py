@@ -36,6 +36,8 @@ FREQUENT_KEPT = 500_000
 COSTLY_CANDIDATES = 10.0
 # Ids are broadcast up to this count (8 bytes each), else joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+# Documents whose sets are compared in one task, on each side.
+BLOCK_DOCUMENTS = 2_000
 
 
 def near_duplicate_groups(
@@ -237,12 +239,48 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                 )
 
     wanted = docs.join(F.broadcast(ids) if _few(ids) else ids, "doc_id", "left_semi")
-    sets = materialize(wanted.mapInArrow(full_sets, "doc_id bigint, grams array<bigint>"))
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    return materialize(
-        pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b")
-        .where(100 * shared >= percent * (F.size("grams_a") + F.size("grams_b") - shared))
-        .select("a", "b")
-        .distinct()
+    sets = wanted.mapInArrow(full_sets, "doc_id bigint, grams array<bigint>")
+    # Documents are dealt to blocks and pairs to pairs of blocks, so a set travels once for many pairs.
+    blocks = F.lit(max(1, ids.count() // BLOCK_DOCUMENTS))
+    cell = ["block_a", "block_b"]
+    pairs = pairs.withColumns({f"block_{c}": F.pmod(F.xxhash64(c), blocks) for c in "ab"})
+    needed = pairs.select(F.struct(*cell).alias("cell"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    needed = needed.join(sets, "doc_id").select(F.col("cell.block_a").alias("of_a"), F.col("cell.block_b").alias("of_b"), "doc_id", "grams")
+    similar = pairs.groupBy(*cell).cogroup(needed.groupBy("of_a", "of_b"))
+    return materialize(similar.applyInArrow(lambda p, s: _similar_pairs(p, s, percent), "a bigint, b bigint"))
+
+
+def _similar_pairs(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
+    """The ``pairs`` (a, b) with a text each that are similar enough, from the ``sets`` of their documents."""
+    lists = sets.column("grams").combine_chunks()
+    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
+    _, grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    ends = np.cumsum(sizes)
+    order = np.argsort(sets.column("doc_id").to_numpy(), kind="stable")
+    ids = sets.column("doc_id").to_numpy()[order]
+    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
+    by_a = np.argsort(a, kind="stable")
+    a, b = a[by_a], b[by_a]
+    marked = np.zeros(len(grams) + 1, np.int64)
+    found = []
+    for at, to in zip(*(np.flatnonzero(x) for x in (np.r_[True, a[1:] != a[:-1]], np.r_[a[1:] != a[:-1], True]))):
+        others = b[at : to + 1]
+        low, high = np.searchsorted(ids, others, "left"), np.searchsorted(ids, others, "right")
+        partner = np.repeat(np.arange(len(others)), high - low)
+        rows = order[np.repeat(low, high - low) + np.arange(len(partner)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
+        size = sizes[rows]
+        places = np.repeat(ends[rows] - np.cumsum(size), size) + np.arange(size.sum())
+        for own in order[np.searchsorted(ids, a[at], "left") : np.searchsorted(ids, a[at], "right")]:
+            mine = grams[ends[own] - sizes[own] : ends[own]]
+            marked[mine] = 1
+            shared = np.diff(np.r_[0, np.cumsum(marked[grams[places]])][np.r_[0, np.cumsum(size)]])
+            marked[mine] = 0
+            alike = 100 * shared >= percent * (len(mine) + size - shared)
+            found.append((a[at], others[np.unique(partner[alike])]))
+    return pa.table(
+        {
+            "a": np.repeat([x for x, _ in found], [len(y) for _, y in found]).astype(np.int64),
+            "b": np.concatenate([*(y for _, y in found), np.zeros(0, np.int64)]).astype(np.int64),
+        }
     )
