@@ -1,8 +1,8 @@
 """Token ids of whole texts, encoding each distinct piece of text once per worker.
 
 The supported tokenizers never join characters across the end of a run of
-white space, so a text may be cut before a space that a visible character
-follows.  Most pieces are words that recur; their ids are kept in a table of
+white space or of a run of letters, so a text may be cut before a space that a
+visible character follows and between a letter and punctuation.  Most pieces are words that recur; their ids are kept in a table of
 bounded size in each Python worker.
 """
 
@@ -25,6 +25,11 @@ _VISIBLE[0xC3:0xF5] = True
 _VISIBLE[[0xE1, 0xE2, 0xE3]] = False
 _ASCII_VISIBLE = np.zeros(256, bool)
 _ASCII_VISIBLE[0x21:0x7F] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[65:91] = _LETTER[97:123] = True
+# A bar may belong to the name of a special token, as in <|endoftext|>.
+_PUNCTUATION = _ASCII_VISIBLE & ~_LETTER
+_PUNCTUATION[[*range(48, 58), ord("|")]] = False
 
 
 @lru_cache(maxsize=2)
@@ -44,6 +49,7 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         # A single line feed between visible characters stands alone.
         line = np.flatnonzero((data[1:-1] == 10) & _ASCII_VISIBLE[data[:-2]] & seen[1:]) + 1
         cut[line] = cut[line + 1] = True
+        cut[1:-1] |= _LETTER[data[:-1]] & _PUNCTUATION[data[1:]]
     cut[offsets] = True
     return np.flatnonzero(cut[:-1])
 
