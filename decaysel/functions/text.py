@@ -102,8 +102,8 @@ def collapsed_ngrams(collapsed: Column | str, orders: Iterable[int]) -> Column:
     """Array of the n-grams of a text whose tokens are separated by single
     spaces (as :func:`collapse_whitespace` leaves them), for the given orders.
 
-    Each order is one regular-expression scan: a lookahead at every token
-    start captures the next ``n`` tokens, so n-grams overlap.  Possessive
+    Each order is one regular-expression scan: after the start or a space, a
+    lookahead captures the next ``n`` tokens, so n-grams overlap.  Possessive
     quantifiers keep long tokens from causing backtracking.  This runs in
     the JVM without interpreted lambdas.
     """
@@ -111,7 +111,7 @@ def collapsed_ngrams(collapsed: Column | str, orders: Iterable[int]) -> Column:
     scans = []
     for n in sorted(set(orders)):
         body = " ".join(["[^ ]++"] * int(n))
-        scans.append(F.regexp_extract_all(c, F.lit(f"(?<![^ ])(?=({body}))"), 1))
+        scans.append(F.regexp_extract_all(c, F.lit(f"(?:^| )(?=({body}))"), 1))
     return scans[0] if len(scans) == 1 else F.concat(*scans)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 # A side is broadcast only when its measured size stays below this many bytes;
 # larger sides use a shuffle join, where adaptive execution splits skewed keys.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+BROADCAST_ROWS = 100_000
 
 
 def measured_bytes(df: DataFrame) -> int:
@@ -39,8 +40,8 @@ def small_side(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataF
 
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a side whose row count is bounded by construction
-    (for example a top-``n`` result); the bound is stated by the caller."""
-    if max_rows <= 10_000_000:
+    (for example a top-``n`` result).  Above ``BROADCAST_ROWS`` the choice is Spark's."""
+    if max_rows <= BROADCAST_ROWS:
         return F.broadcast(df)
     return df
 

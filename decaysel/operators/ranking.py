@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from decaysel.operators.joins import small_side
+from decaysel.plans.storage import materialize
 
 DEFAULT_BUCKETS = 64
 
@@ -87,7 +88,7 @@ def all_positions(
         .sortWithinPartitions(*sort_keys)
         .withColumn("_rid", F.monotonically_increasing_id())
     )
-    numbered = numbered.checkpoint(eager=True)
+    numbered = materialize(numbered)
     numbered = numbered.withColumn("_pid", F.shiftright(F.col("_rid"), 33))
     blocks = numbered.groupBy("_pid", *groups).agg(
         F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_cnt")
@@ -115,7 +116,7 @@ def top_n(
 ) -> DataFrame:
     """The best ``n`` rows per group by ``order``, with ``rank_col`` from 1."""
     groups = list(groups)
-    if not groups and isinstance(n, int) and n <= 10_000:
+    if not groups and isinstance(n, int):
         best = df.orderBy(*order).limit(n)
         return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranked = capped_positions(df, groups, order, n, pos_col="_pos")

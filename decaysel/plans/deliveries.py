@@ -1,15 +1,13 @@
 """The current-lines table: one row per corpus file line with its latest text.
 
-Deliveries are merged (upserted) into a stored table.  Each stored row keeps
-the set of delivery instants seen for its line (``seen``), so merging a
-batch twice, or batches in any order, gives the same table: the merge is a
-per-line union of ``seen`` and a ``max_by`` of the text.
-
-Storage is a folder of numbered versions (``v000001``, ...).  A merge reads
-the newest complete version and writes the next one; a version counts as
-complete once Spark's commit has written its ``_SUCCESS`` marker, so a
-merge cut off while writing leaves nothing visible.  Only lines touched by
-the batch are recomputed; untouched lines are copied as they are.
+Deliveries are merged into a stored table.  Each merge appends its batch,
+reduced to one row per line, as a folder of its own (``000001``, ...), so it
+writes data in proportion to the batch.  Each row keeps the delivery instants
+seen for its line (``seen``); readers merge all folders by a per-line union
+of ``seen`` and the latest text, so merging a batch twice, or batches in any
+order, gives the same table.  A folder counts once Spark has written its
+``_SUCCESS`` marker: a merge cut off while writing leaves nothing visible and
+does not disturb the next one.  :func:`compact` joins the folders into one.
 """
 
 from __future__ import annotations
@@ -20,21 +18,24 @@ from pyspark.sql import functions as F
 from decaysel.plans import storage
 
 STATE_COLS = ["file_path", "line_no", "text", "ingested_at", "seen"]
+# Appended folders after which a merge also compacts the table.
+COMPACT_AFTER = 32
 
 
-def _versions(spark: SparkSession, path: str) -> list[str]:
-    names = storage.list_names(spark, path)
-    complete = [
-        n for n in names
-        if n.startswith("v") and n[1:].isdigit() and storage.exists(spark, f"{path}/{n}/_SUCCESS")
-    ]
-    return sorted(complete)
+def _numbers(spark: SparkSession, path: str) -> list[str]:
+    return sorted(n for n in storage.list_names(spark, path) if n.split("-")[0].isdigit())
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest complete version, or None for an empty table."""
-    versions = _versions(spark, path)
-    return f"{path}/{versions[-1]}" if versions else None
+def parts(spark: SparkSession, path: str) -> list[str]:
+    """Folders that make up the table: the newest compaction and what was appended after it."""
+    complete = [n for n in _numbers(spark, path) if storage.exists(spark, f"{path}/{n}/_SUCCESS")]
+    whole = [i for i, n in enumerate(complete) if n.endswith("-all")]
+    return [f"{path}/{n}" for n in complete[whole[-1] if whole else 0 :]]
+
+
+def _next(spark: SparkSession, path: str) -> str:
+    names = _numbers(spark, path)
+    return f"{path}/{int(names[-1].split('-')[0]) + 1 if names else 1:06d}"
 
 
 def deliveries_state(batch: DataFrame) -> DataFrame:
@@ -46,47 +47,38 @@ def deliveries_state(batch: DataFrame) -> DataFrame:
     )
 
 
-def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per-line merge of two stored forms (idempotent, commutative)."""
-    both = old.select(*STATE_COLS).unionByName(new.select(*STATE_COLS))
-    return both.groupBy("file_path", "line_no").agg(
+def merged(stored: DataFrame) -> DataFrame:
+    """One row per line from rows in the stored form (idempotent, in any order)."""
+    return stored.groupBy("file_path", "line_no").agg(
         F.max_by("text", "ingested_at").alias("text"),
         F.max("ingested_at").alias("ingested_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("seen"),
     )
 
 
-def merge_deliveries(spark: SparkSession, path: str, batch: DataFrame, base: str | None = "latest") -> str:
-    """Upserts a batch of deliveries into the table at ``path``; returns the new version.
-
-    Lines the batch does not touch are carried over by an anti-join on the
-    line key; touched lines are merged.  Re-merging a batch changes nothing.
-    ``base`` is the version merged into: the newest by default, or a given
-    version folder (None for an empty table).
-    """
-    incoming = deliveries_state(batch)
-    current = latest_version(spark, path) if base == "latest" else base
-    versions = _versions(spark, path)
-    number = int(versions[-1][1:]) + 1 if versions else 1
-    if current is None:
-        merged = incoming
-    else:
-        old = spark.read.parquet(current)
-        touched = incoming.select("file_path", "line_no")
-        untouched = old.join(touched, ["file_path", "line_no"], "left_anti")
-        updated = merge_states(old.join(touched, ["file_path", "line_no"], "left_semi"), incoming)
-        merged = untouched.select(*STATE_COLS).unionByName(updated.select(*STATE_COLS))
-    target = f"{path}/v{number:06d}"
-    merged.select(*STATE_COLS).write.mode("errorifexists").parquet(target)
-    return target
+def merge_states(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per-line merge of two stored forms (idempotent, commutative)."""
+    return merged(old.select(*STATE_COLS).unionByName(new.select(*STATE_COLS)))
+
+
+def merge_deliveries(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Merges a batch of deliveries into the table at ``path`` by appending it."""
+    deliveries_state(batch).select(*STATE_COLS).write.parquet(_next(spark, path))
+    if len(parts(spark, path)) > COMPACT_AFTER:
+        compact(spark, path)
+
+
+def compact(spark: SparkSession, path: str) -> None:
+    """Writes the whole table as one folder, which replaces the earlier ones for readers."""
+    merged(spark.read.parquet(*parts(spark, path))).select(*STATE_COLS).write.parquet(f"{_next(spark, path)}-all")
 
 
 def read_current_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete version as ``file_path, line_no, text, ingested_at, versions``."""
-    current = latest_version(spark, path)
-    if current is None:
-        raise FileNotFoundError(f"no complete version under {path}")
-    return spark.read.parquet(current).select(
+    """The table as ``file_path, line_no, text, ingested_at, versions``."""
+    folders = parts(spark, path)
+    if not folders:
+        raise FileNotFoundError(f"no complete merge under {path}")
+    return merged(spark.read.parquet(*folders)).select(
         "file_path", "line_no", "text", "ingested_at", F.size("seen").cast("bigint").alias("versions")
     )
 

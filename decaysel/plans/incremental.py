@@ -1,23 +1,24 @@
 """Incremental preparation: keep a prepared corpus current by processing only
 deliveries that earlier runs have not seen.
 
-State folder layout (each part versioned, newest complete version wins)::
-
-    <state>/lines/vNNNNNN        current lines of the two side files
-    <state>/pairs/vNNNNNN        id, src, trg, size
-    <state>/word_counts/vNNNNNN  lang, word, count
-    <state>/progress/NNNNNN      high-water mark of ingested_at, written last
-
-A run reads the deliveries newer than the mark, merges them into the
-current lines, recomputes only the pairs whose line numbers the batch
-touched, adjusts word counts by the difference between the old and new
-texts of touched lines, then publishes the new mark.  A run cut off before
-the mark is published is simply repeated: every step is idempotent.
+Each run writes folders of its own under the state folder::
+
+    <state>/lines/<run>        its deliveries, one row per line
+    <state>/pairs/<run>        id, src, trg, size of the pairs it changed
+    <state>/word_counts/<run>  lang, word and the change of its count
+    <state>/progress/NNNNNN    the runs that count, written last
+
+New deliveries are found by their key (file, line, instant), so any batching
+gives the same result, rows that arrive late or share an instant included.  A
+run writes data in proportion to its batch; readers take the latest pair of
+each id and add up the counts.  A run cut off before its progress file is
+published leaves folders that nobody reads, and is simply repeated.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,17 +26,21 @@ from pyspark.sql import functions as F
 from decaysel.functions.text import space_fields
 from decaysel.operators.corpus import corpus_stats, split_path, with_pair_size
 from decaysel.plans import storage
-from decaysel.plans.deliveries import merge_deliveries
+from decaysel.plans.deliveries import STATE_COLS, deliveries_state, merged
 
 PAIR_COLS = ["id", "src", "trg", "size"]
 
 
-def _read_progress(spark: SparkSession, state: str) -> tuple[int, dict]:
+def _read_runs(spark: SparkSession, state: str) -> tuple[int, list[str]]:
     names = sorted(n for n in storage.list_names(spark, f"{state}/progress") if n.isdigit())
     if not names:
-        return 0, {"mark": None, "lines": None}
+        return 0, []
     text = spark.read.text(f"{state}/progress/{names[-1]}").collect()[0][0]
-    return int(names[-1]), json.loads(text)
+    return int(names[-1]), json.loads(text)["runs"]
+
+
+def _stored(spark: SparkSession, state: str, part: str, runs: list[str]) -> DataFrame:
+    return spark.read.parquet(*[f"{state}/{part}/{run}" for run in runs])
 
 
 def _pairs_of(current: DataFrame, src_path: str, trg_path: str) -> DataFrame:
@@ -63,73 +68,54 @@ def _word_delta(texts: DataFrame, sign: int, tags: dict[str, str]) -> DataFrame:
 def incremental_prepare(
     spark: SparkSession, lines: DataFrame, state: str, src_path: str, trg_path: str
 ) -> DataFrame:
-    """Processes the deliveries newer than the stored mark; returns the stored pairs."""
+    """Processes the deliveries that no earlier run has stored; returns the stored pairs."""
     tags = {src_path: split_path(src_path)[1], trg_path: split_path(trg_path)[1]}
     if tags[src_path] == tags[trg_path]:
         raise ValueError("source and target tags are equal")
-    number, progress = _read_progress(spark, state)
-    mark = progress["mark"]
-    sides = lines.where(F.col("file_path").isin(src_path, trg_path))
-    fresh = sides if mark is None else sides.where(F.col("ingested_at") > F.lit(mark).cast("timestamp"))
-    new_mark = fresh.agg(F.max("ingested_at").cast("string")).collect()[0][0]
-    if new_mark is None:
+    number, runs = _read_runs(spark, state)
+    fresh = lines.where(F.col("file_path").isin(src_path, trg_path))
+    if runs:
+        key = ["file_path", "line_no", "ingested_at"]
+        seen = _stored(spark, state, "lines", runs).select("file_path", "line_no", F.explode("seen").alias("ingested_at"))
+        fresh = fresh.join(seen, key, "left_anti")
+    run = f"{number + 1:06d}-{uuid.uuid4().hex}"
+    deliveries_state(fresh).select(*STATE_COLS).write.parquet(f"{state}/lines/{run}")
+    fresh = _stored(spark, state, "lines", [run])
+    if fresh.isEmpty() and runs:
         return read_pairs(spark, state)
 
-    # Everything below starts from the versions the last published run named,
-    # so leftovers of a run cut off midway are never read.
-    lines_path = f"{state}/lines"
-    before = progress["lines"]
-    after = merge_deliveries(spark, lines_path, fresh, base=before)
-    current = spark.read.parquet(after)
-    touched = fresh.select(F.col("line_no").alias("id")).distinct()
-
-    pairs_path = f"{state}/pairs"
-    old_pairs_dir = f"{pairs_path}/v{number:06d}" if number else None
-    new_pairs = _pairs_of(
-        current.join(touched.withColumnRenamed("id", "line_no"), "line_no", "left_semi"), src_path, trg_path
-    )
-    if old_pairs_dir is None:
-        pairs = new_pairs
-    else:
-        kept = spark.read.parquet(old_pairs_dir).join(touched, "id", "left_anti")
-        pairs = kept.select(*PAIR_COLS).unionByName(new_pairs)
-    next_no = number + 1
-    pairs.write.mode("overwrite").parquet(f"{pairs_path}/v{next_no:06d}")
-
-    wc_path = f"{state}/word_counts"
-    old_wc_dir = f"{wc_path}/v{number:06d}" if number else None
-    touched_lines = touched.withColumnRenamed("id", "line_no")
-    delta = _word_delta(current.join(touched_lines, "line_no", "left_semi"), 1, tags)
-    if before is not None:
-        old_texts = spark.read.parquet(before).join(touched_lines, "line_no", "left_semi")
-        delta = delta.unionByName(_word_delta(old_texts, -1, tags))
-    if old_wc_dir is not None:
-        delta = delta.unionByName(spark.read.parquet(old_wc_dir))
-    counts = delta.groupBy("lang", "word").agg(F.sum("count").cast("bigint").alias("count")).where(
-        F.col("count") > 0
-    )
-    counts.write.mode("overwrite").parquet(f"{wc_path}/v{next_no:06d}")
-
-    storage.write_text_file(
-        spark, f"{state}/progress/{next_no:06d}", json.dumps({"mark": new_mark, "lines": after})
-    )
+    touched = fresh.select("line_no").distinct()
+    old = _stored(spark, state, "lines", runs) if runs else fresh.limit(0)
+    old = storage.materialize(merged(old.join(touched, "line_no", "left_semi")))
+    current = storage.materialize(merged(old.select(*STATE_COLS).unionByName(fresh)))
+    _pairs_of(current, src_path, trg_path).withColumn("run", F.lit(number + 1)).write.parquet(f"{state}/pairs/{run}")
+    changes = _word_delta(current, 1, tags).unionByName(_word_delta(old, -1, tags))
+    changes = changes.groupBy("lang", "word").agg(F.sum("count").alias("count")).where("count <> 0")
+    changes.write.parquet(f"{state}/word_counts/{run}")
+    storage.write_text_file(spark, f"{state}/progress/{number + 1:06d}", json.dumps({"runs": [*runs, run]}))
     return read_pairs(spark, state)
 
 
-def read_pairs(spark: SparkSession, state: str) -> DataFrame:
-    number, _ = _read_progress(spark, state)
-    if number == 0:
+def _runs_or_fail(spark: SparkSession, state: str) -> list[str]:
+    _, runs = _read_runs(spark, state)
+    if not runs:
         raise FileNotFoundError(f"nothing prepared under {state} yet")
-    return spark.read.parquet(f"{state}/pairs/v{number:06d}").select(*PAIR_COLS)
+    return runs
+
+
+def read_pairs(spark: SparkSession, state: str) -> DataFrame:
+    """The latest version of every pair."""
+    stored = _stored(spark, state, "pairs", _runs_or_fail(spark, state))
+    latest = stored.groupBy("id").agg(F.max_by(F.struct("src", "trg", "size"), "run").alias("pair"))
+    return latest.select("id", "pair.src", "pair.trg", "pair.size")
 
 
 def read_word_counts(spark: SparkSession, state: str) -> DataFrame:
-    number, _ = _read_progress(spark, state)
-    return spark.read.parquet(f"{state}/word_counts/v{number:06d}")
+    stored = _stored(spark, state, "word_counts", _runs_or_fail(spark, state))
+    return stored.groupBy("lang", "word").agg(F.sum("count").cast("bigint").alias("count")).where("count > 0")
 
 
 def read_stats(spark: SparkSession, state: str, src_path: str, trg_path: str) -> DataFrame:
-    """Statistics from the current lines (line keys only; no text is read)."""
-    _, progress = _read_progress(spark, state)
-    current = spark.read.parquet(progress["lines"]).select("file_path", "line_no")
-    return corpus_stats(current, src_path, trg_path)
+    """Statistics from the line keys; no text is read."""
+    stored = _stored(spark, state, "lines", _runs_or_fail(spark, state))
+    return corpus_stats(stored.select("file_path", "line_no").distinct(), src_path, trg_path)

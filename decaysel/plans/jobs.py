@@ -122,7 +122,10 @@ def reload_prepared_corpus_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def prepare_all_corpora_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    stored, _ = prepare.prepare_all_corpora(corpus_lines(spark, tables_dir), fresh_dir(spark, "all-corpora"))
+    """Pairs of all stems with two sides; the stems that lack one are stored beside them."""
+    folder = fresh_dir(spark, "all-corpora")
+    stored, one_sided = prepare.prepare_all_corpora(corpus_lines(spark, tables_dir), folder)
+    one_sided.write.parquet(f"{folder}-one-sided")
     return stored
 
 
@@ -153,7 +156,9 @@ def orient_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = pair_side_files(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE)
-    return token_index(pairs)
+    stored = fresh_dir(spark, "token-index")
+    token_index(pairs).repartitionByRange("token").sortWithinPartitions("token").write.parquet(stored)
+    return spark.read.parquet(stored)
 
 
 def word_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -183,7 +188,7 @@ def merge_line_deliveries_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def corpus_lines_as_of_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return lines_as_of(corpus_lines(spark, tables_dir), "2026-04-01 00:00:00")
+    return lines_as_of(corpus_lines(spark, tables_dir), "2026-04-01 00:00:00+00:00")
 
 
 def corrected_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -498,7 +503,10 @@ def _request_inputs(spark: SparkSession, tables_dir: str):
 
 
 def validate_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return requests.validate_requests(*_request_inputs(spark, tables_dir)).select(*requests.VALIDATION_COLS)
+    """All requests with their status; the rejected ones are also stored with their reason."""
+    checked = materialize(requests.validate_requests(*_request_inputs(spark, tables_dir)).select(*requests.VALIDATION_COLS))
+    checked.where("status = 'rejected'").write.parquet(fresh_dir(spark, "rejected-requests"))
+    return checked
 
 
 def run_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -506,11 +514,8 @@ def run_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def resume_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A first attempt publishes only a few requests (as if stopped), the restart finishes the rest."""
-    out = fresh_dir(spark, "requests")
-    inputs = _request_inputs(spark, tables_dir)
-    requests.resume_requests(spark, *inputs, out, publish_limit=3)
-    return requests.resume_requests(spark, *inputs, out)
+    """Runs all requests so that a restart over the same folder finishes only what is missing."""
+    return requests.resume_requests(spark, *_request_inputs(spark, tables_dir), fresh_dir(spark, "requests"))
 
 
 def run_one_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,9 +143,8 @@ def prepare_all_corpora(lines: DataFrame, path: str, overwrite: bool = False) ->
     """
     spark = lines.sparkSession
     mode = "overwrite" if overwrite else "errorifexists"
-    # No repartition on the stem: a stem holding a large share of the rows
-    # would land in one writing task.  Each task writes its own rows per stem.
-    all_pairs(lines).write.mode(mode).partitionBy("stem").parquet(path)
+    # Rebalancing gathers the rows of a stem and splits stems that are large.
+    all_pairs(lines).hint("rebalance", "stem").write.mode(mode).partitionBy("stem").parquet(path)
     stored = spark.read.parquet(path).select("stem", "id", "src_lang", "trg_lang", "src", "trg", "size")
     lacking = stem_sides(lines).where(F.col("sides") != 2)
     return stored, lacking

@@ -94,20 +94,18 @@ def tokenize_lines(current: DataFrame) -> DataFrame:
 def token_frequencies(current: DataFrame) -> DataFrame:
     """``(lang, token, occurrences, lines)`` over current lines of all files.
 
-    Each line marks the first occurrence of every token in the row itself,
-    so one aggregation gives both counts.
+    Each line gives its tokens once with their occurrences and once, without
+    repeats, as a line that holds them, so one aggregation gives both counts.
     """
     tagged = with_stem_and_tag(current.select("file_path", tokens("text").alias("_t")))
-    marked = tagged.select(
-        F.col("tag").alias("lang"),
-        F.explode(
-            F.transform("_t", lambda x, i: F.struct(x.alias("token"), (F.array_position("_t", x) == i + 1).alias("first")))
-        ).alias("o"),
-    )
-    return marked.groupBy("lang", F.col("o.token").alias("token")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("occurrences"),
-        F.sum(F.col("o.first").cast("int")).cast("bigint").alias("lines"),
-    )
+
+    def counted(items, occurrences: int, lines: int):
+        return F.transform(items, lambda x: F.struct(x.alias("token"), F.lit(occurrences).alias("n"), F.lit(lines).alias("line")))
+
+    both = F.concat(counted(F.col("_t"), 1, 0), counted(F.array_distinct("_t"), 0, 1))
+    return tagged.select(F.col("tag").alias("lang"), F.explode(both).alias("o")).groupBy(
+        "lang", F.col("o.token").alias("token")
+    ).agg(F.sum("o.n").alias("occurrences"), F.sum("o.line").alias("lines"))
 
 
 def testset_oov_words(testset_lines: DataFrame, corpus_lines: DataFrame) -> DataFrame:

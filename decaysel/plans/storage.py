@@ -74,11 +74,12 @@ def write_text_file(spark: SparkSession, path: str, content: str) -> None:
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Renames ``src`` to ``dst`` (atomic on HDFS-like stores); False if ``dst`` exists."""
+    """Renames ``src`` to ``dst`` (atomic on HDFS-like stores), making its parent; False if ``dst`` exists."""
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
     if fs.exists(d):
         return False
+    fs.mkdirs(d.getParent())
     return bool(fs.rename(s, d))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from decaysel.operators import greedy, sketches
 from decaysel.operators.matching import match_phrase_pairs, token_index_search
 from decaysel.operators.corpus import token_index
-from decaysel.plans import deliveries, jobs, requests, select
+from decaysel.plans import deliveries, jobs, requests, select, storage
 from decaysel.plans.reports import token_frequencies
 from decaysel.sources.files import read_lines, read_parallel_corpus, read_text_in_order, write_selection
 from decaysel.sources.lines import current_lines
@@ -92,17 +92,82 @@ def test_validation_reasons(spark, tables):
     assert all((s == "ok") == (r is None) for s, r in got.values())
 
 
-def test_resume_after_partial_publish_equals_full_run(spark, tables, scratch):
+def test_a_stopped_run_is_finished_by_the_next(spark, tables, scratch, monkeypatch):
     inputs = jobs._request_inputs(spark, tables)
     out = os.path.join(scratch, "runs")
-    first = requests.resume_requests(spark, *inputs, out, publish_limit=2)
-    assert first.select("request_id").distinct().count() == 2
-    again = requests.resume_requests(spark, *inputs, out, publish_limit=3)
-    assert again.select("request_id").distinct().count() == 5
+    rename, moved = storage.rename, []
+
+    def failing(*args):
+        if len(moved) == 2:
+            raise OSError("stopped")
+        moved.append(args)
+        return rename(*args)
+
+    monkeypatch.setattr(storage, "rename", failing)
+    with pytest.raises(OSError):
+        requests.resume_requests(spark, *inputs, out)
+    monkeypatch.setattr(storage, "rename", rename)
+    monkeypatch.setattr(requests, "run_requests", lambda *args: pytest.fail("finished work is computed again"))
     final = requests.resume_requests(spark, *inputs, out)
-    full = requests.run_requests(*inputs)
-    assert normalize(final.collect()) == normalize(full.collect())
-    assert final.groupBy("request_id", "id").count().where("count > 1").count() == 0
+    monkeypatch.undo()
+    assert normalize(final.collect()) == normalize(requests.run_requests(*inputs).collect())
+    valid = requests.validate_requests(*inputs).where("status = 'ok'").count()
+    assert len(os.listdir(os.path.join(out, "done"))) == valid
+
+
+def test_every_valid_request_has_a_selection_file(spark, tables, scratch):
+    inputs = jobs._request_inputs(spark, tables)
+    out = os.path.join(scratch, "recorded")
+    rows = requests.run_and_record(spark, *inputs, out)
+    checked = requests.validate_requests(*inputs)
+    files = [n for n in os.listdir(os.path.join(out, "selections")) if n.startswith("request_id=")]
+    assert len(files) == checked.where("status = 'ok'").count()
+    assert spark.read.text(os.path.join(out, "selections"), lineSep="\n").where("value <> ''").count() == rows.count()
+    assert spark.read.parquet(os.path.join(out, "rejected")).count() == checked.where("status = 'rejected'").count()
+
+
+def test_a_merge_works_after_an_interrupted_one_and_writes_only_its_batch(spark, tables, scratch):
+    lines = jobs.corpus_lines(spark, tables)
+    table = os.path.join(scratch, "lines")
+    deliveries.merge_deliveries(spark, table, lines)
+    os.makedirs(os.path.join(table, "000002", "_temporary"))
+    deliveries.merge_deliveries(spark, table, lines.limit(5))
+    assert spark.read.parquet(deliveries.parts(spark, table)[-1]).count() <= 5
+    deliveries.compact(spark, table)
+    assert len(deliveries.parts(spark, table)) == 1
+    assert normalize(deliveries.read_current_lines(spark, table).collect()) == normalize(current_lines(lines).collect())
+
+
+def test_incremental_preparation_finds_new_rows_by_key(spark, tables, scratch):
+    from decaysel.plans import incremental
+
+    lines = jobs.corpus_lines(spark, tables)
+    full = jobs.select.oriented_corpus(lines, jobs.STEM, jobs.SRC_TAG, jobs.TRG_TAG)
+    target = F.col("file_path") == jobs.TRG_FILE
+    for name, first in (("even", F.col("line_no") % 2 == 0), ("target", target)):
+        state = os.path.join(scratch, name)
+        incremental.incremental_prepare(spark, lines.where(first), state, jobs.SRC_FILE, jobs.TRG_FILE)
+        got = incremental.incremental_prepare(spark, lines, state, jobs.SRC_FILE, jobs.TRG_FILE)
+        assert normalize(got.collect()) == normalize(full.collect())
+
+
+def test_phrases_match_whole_tokens_beyond_the_16_bit_range(spark):
+    from decaysel.functions.text import collapsed_ngrams
+
+    rows = spark.createDataFrame([("😀 hello 😀😀 x",)], "text string")
+    got = rows.select(collapsed_ngrams("text", [1, 2]).alias("g")).first()["g"]
+    assert sorted(got) == sorted(["😀", "hello", "😀😀", "x", "😀 hello", "hello 😀😀", "😀😀 x"])
+
+
+def test_lines_as_of_an_instant_in_another_time_zone(spark, tables):
+    want = normalize(jobs.corpus_lines_as_of_job(spark, tables).select("file_path", "line_no", "text").collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = normalize(jobs.corpus_lines_as_of_job(spark, tables).select("file_path", "line_no", "text").collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == want
 
 
 def test_frequent_tokens_meet_error_bounds(spark, tables):
