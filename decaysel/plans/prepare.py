@@ -29,6 +29,7 @@ from decaysel.operators.corpus import (
 )
 from decaysel.operators.joins import small_side
 from decaysel.plans import storage
+from decaysel.sources.files import read_lines
 from decaysel.sources.lines import current_lines, with_stem_and_tag
 
 PAIR_COLS = ["id", "src", "trg", "size"]
@@ -94,6 +95,21 @@ def prepare_corpus(
     return read_prepared(lines.sparkSession, path)
 
 
+def prepare_text_files(spark: SparkSession, src_path: str, trg_path: str, path: str, overwrite: bool = False) -> DataFrame:
+    """Prepares a corpus from two aligned text files and returns the stored pairs.
+
+    The language tags are the files' extensions, which must differ.  Lines
+    end at LF, CR or CR LF.  Pairing stops at the shorter file; word counts
+    and line counts cover both whole files.
+    """
+    for file in (src_path, trg_path):
+        if not storage.exists(spark, file):
+            raise FileNotFoundError(file)
+    sides = [read_lines(spark, file).withColumn("file_path", F.lit(file)) for file in (src_path, trg_path)]
+    lines = sides[0].unionByName(sides[1]).withColumn("ingested_at", F.lit(0).cast("timestamp"))
+    return prepare_corpus(lines, src_path, trg_path, path, overwrite)
+
+
 def read_prepared(spark: SparkSession, path: str, table: str = "pairs") -> DataFrame:
     """One table of a stored preparation."""
     return spark.read.parquet(f"{path.rstrip('/')}/{table}")

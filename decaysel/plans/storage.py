@@ -60,6 +60,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def starts_with_mark(spark: SparkSession, path: str) -> bool:
+    """Whether the file at ``path`` begins with the UTF-8 form of U+FEFF."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p) or fs.getFileStatus(p).isDirectory():
+        return False
+    file = fs.open(p)
+    try:
+        return [file.read() for _ in range(3)] == [0xEF, 0xBB, 0xBF]
+    finally:
+        file.close()
+
+
 def write_text_file(spark: SparkSession, path: str, content: str) -> None:
     """Writes a small file atomically: to a hidden sibling, then renamed into place."""
     fs, p = _fs(spark, path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from decaysel.operators.corpus import split_path
 from decaysel.operators.joins import small_side
+from decaysel.plans.storage import starts_with_mark
 
 SAVE_MODES = ("errorifexists", "error", "overwrite")
 
@@ -37,9 +38,13 @@ def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> D
     blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     # One row per input block.
     numbered = raw.join(small_side(blocks), ["_file", "_block"])
-    return numbered.select(
+    lines = numbered.select(
         (F.col("_offset") + F.col("_rid") - F.col("_first")).cast("bigint").alias("line_no"), "text"
     )
+    # Spark's reader drops a U+FEFF at the start of a file, which is part of the first line.
+    if starts_with_mark(spark, path):
+        return lines.withColumn("text", F.when(F.col("line_no") == 0, F.concat(F.lit("\ufeff"), "text")).otherwise(F.col("text")))
+    return lines
 
 
 def read_parallel_corpus(spark: SparkSession, src_path: str, trg_path: str) -> DataFrame:

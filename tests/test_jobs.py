@@ -317,3 +317,24 @@ def test_pairing_shuffle_is_shared_with_the_text_fetch(spark, tables):
     plan = sel._jdf.queryExecution().executedPlan().toString()
     assert "ReusedExchange" in plan
     assert "WindowGroupLimit" in plan and "TakeOrderedAndProject" in plan
+
+
+def test_preparing_from_two_text_files_of_unequal_length(spark, scratch):
+    from decaysel.plans import prepare
+
+    src, trg = os.path.join(scratch, "talk.en"), os.path.join(scratch, "talk.es")
+    with open(src, "w", encoding="utf-8", newline="") as f:
+        f.write("﻿one two\r\n\n three  four \nleft over")
+    with open(trg, "w", encoding="utf-8", newline="") as f:
+        f.write("uno dos\ntres\ncuatro\n")
+    out = os.path.join(scratch, "prepared")
+    rows = prepare.prepare_text_files(spark, src, trg, out).orderBy("id").collect()
+    assert [(r.id, r.src, r.trg, r["size"]) for r in rows] == [
+        (0, "﻿one two", "uno dos", 4), (1, "", "tres", 2), (2, " three  four ", "cuatro", 5),
+    ]
+    counts = prepare.read_prepared(spark, out, "word_counts").where("lang = 'en' and word in ('left', 'over')")
+    assert counts.count() == 2
+    stats = prepare.read_prepared(spark, out, "stats").first()
+    assert (stats["num_lines"], stats["trg_lines"], stats["num_pairs"]) == (4, 3, 3)
+    with pytest.raises(FileNotFoundError):
+        prepare.prepare_text_files(spark, src, trg + "x", out)
