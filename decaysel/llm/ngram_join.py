@@ -3,9 +3,10 @@
 Method: adaptive multi-match prefixes.  All documents order their n-grams the
 same way, rare ones first.  Two documents whose sets are similar enough must
 share one of the first few n-grams of either, or ``m`` of the first few plus
-``m - 1``.  A document whose prefix holds frequent n-grams would meet many
-candidates, so it takes a longer prefix and asks for correspondingly more
-shared n-grams before a pair is verified on the full sets.
+``m - 1``; how many these are follows from both sizes.  A document whose
+prefix holds frequent n-grams would meet many candidates, so it takes a longer
+prefix and asks for correspondingly more shared n-grams before a pair is
+verified on the full sets.
 
 Large groups of near copies are joined through hubs.  Each n-gram's documents
 are first compared with one of them only; what this links forms components,
@@ -27,13 +28,13 @@ from decaysel.llm.components import connected_components
 from decaysel.llm.words import mix, ngram_hashes, span_hashes, text_bytes, text_slices, word_spans
 from decaysel.plans.storage import materialize
 
-# An n-gram counts as frequent from this many documents on; the most frequent
-# ones, up to FREQUENT_KEPT, order the prefixes.  Both only steer the work:
-# any order gives the same result.
-FREQUENT_FROM = 2
+# The most frequent n-grams, up to this many, order the prefixes.  This only
+# steers the work: any order gives the same result.
 FREQUENT_KEPT = 500_000
-# Expected candidates at which a prefix grows by half of what it can grow at most.
-COSTLY_CANDIDATES = 10.0
+# Shared n-grams that a prefix may ask for, and what it costs to verify a
+# candidate, counted in shared n-grams.  These too only steer the work.
+MOST_MATCHES = 4
+VERIFYING = 5.0
 # Ids are broadcast up to this count (8 bytes each), else joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 # Documents whose sets are compared in one task, on each side.
@@ -56,7 +57,7 @@ def near_duplicate_groups(
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     spark = docs.sparkSession
-    frequent = spark.sparkContext.broadcast(_frequent_ngrams(docs, words, percent))
+    frequent = spark.sparkContext.broadcast(_frequent_ngrams(docs, words))
     sets = materialize(
         docs.mapInArrow(
             lambda batches: _prefix_rows(batches, words, percent, frequent.value),
@@ -70,7 +71,7 @@ def near_duplicate_groups(
         sets.join(F.broadcast(classes) if _few(classes) else classes, ["key_a", "key_b"])
         .where("doc_id = class")
         .dropDuplicates(["key_a", "key_b"])
-        .select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.explode("prefix").alias("token"))
+        .select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     )
     lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     postings = materialize(postings.join(lists.where("low < high"), "token"))
@@ -111,24 +112,31 @@ def _needed(n: int, percent: int) -> int:
     return -(-n * percent // 100)
 
 
-def _frequent_ngrams(docs: DataFrame, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def _needed_of_both(sizes, percent: int):
+    """Shared n-grams that two similar sets have at least, from the sum of their ``sizes`` (numbers or a column)."""
+    return (percent * sizes + 99 + percent - (percent * sizes + 99 + percent) % (100 + percent)) / (100 + percent)
+
+
+def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """(n-grams, document counts), ascending by n-gram, of the most frequent ones.
 
-    Only n-grams that can stand in a prefix matter, so each document counts
-    twice its prefix, in the order of the hashes.
+    All n-grams of all documents are looked at.  A batch reports those that
+    several of its documents hold, so n-grams of one or a few documents,
+    which are nearly all, are not shuffled, while frequent ones meet in some
+    batch sooner or later.
     """
 
     def counted(batches):
         for batch in batches:
-            found = [s[: 2 * (len(s) - _needed(len(s), percent) + 1)] for _, s in document_sets(batch, words)]
-            tokens, counts = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(tokens.view(np.int64)), pa.array(counts)], ["token", "n"])
+            grams = np.concatenate([*(s for _, s in document_sets(batch, words)), np.zeros(0, np.uint64)])
+            tokens, counts = np.unique(grams, return_counts=True)
+            several = counts > 1
+            yield pa.RecordBatch.from_arrays([pa.array(tokens[several].view(np.int64)), pa.array(counts[several])], ["token", "n"])
 
     top = (
         docs.mapInArrow(counted, "token bigint, n bigint")
         .groupBy("token")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= FREQUENT_FROM)
         .orderBy(F.desc("n"), "token")
         .limit(FREQUENT_KEPT)
         .toArrow()
@@ -157,11 +165,12 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
                 at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
                 cost = np.where(known[at] == grams, counts[at], 0)
             order = np.argsort(cost, kind="stable")
-            shortest = n - _needed(n, percent) + 1
-            expected = float(cost[order[:shortest]].sum())
-            more = int(min(shortest, n - shortest) * expected / (expected + COSTLY_CANDIDATES))
-            prefixes.append(grams[order[: shortest + more]])
-            matches.append(1 + more)
+            # Documents met over the n-grams that find partners of this size or more, for each number of matches.
+            asked = np.arange(1, min(MOST_MATCHES, _needed(n, percent)) + 1)
+            met = np.cumsum(cost[order])[n - int(_needed_of_both(2 * n, percent)) + asked - 1]
+            best = int(asked[np.argmin(met * (1 + VERIFYING / asked))])
+            prefixes.append(grams[order[: n - _needed(n, percent) + best]])
+            matches.append(best)
         flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
         offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
@@ -207,15 +216,21 @@ def _all_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFram
     mixed = left.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = materialize(left.join(mixed.select("token"), "token", "left_semi"))
     right = left.withColumnsRenamed({c: f"{c}_b" for c in left.columns if c != "token"})
+    # The smaller set of a pair is found by fewer n-grams, as its partner has at least its size.
+    left = left.where(F.col("place") < F.col("n") - _needed_of_both(2 * F.col("n"), percent) + F.col("matches"))
+    asked = F.least("matches", "matches_b")
+    unshared = asked - _needed_of_both(F.col("n") + F.col("n_b"), percent)
     return (
         left.join(right, "token")
         .where(
-            (F.col("doc_id") < F.col("doc_id_b"))
+            (F.struct("n", "doc_id") < F.struct(F.col("n_b").alias("n"), F.col("doc_id_b").alias("doc_id")))
             & (F.col("group") != F.col("group_b"))
-            & (100 * F.least("n", "n_b") >= percent * F.greatest("n", "n_b"))
+            & (100 * F.col("n") >= percent * F.col("n_b"))
+            & (F.col("place") < F.col("n") + unshared)
+            & (F.col("place_b") < F.col("n_b") + unshared)
         )
         .groupBy(F.col("doc_id").alias("a"), F.col("doc_id_b").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first(F.least("matches", "matches_b")).alias("matches"))
+        .agg(F.count("*").alias("shared"), F.first(asked).alias("matches"))
         .where("shared >= matches")
         .select("a", "b")
     )

@@ -40,8 +40,7 @@ def _words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-@pytest.mark.parametrize("n,percent", [(3, 90), (2, 50)])
-def test_near_duplicate_groups_equal_brute_force(docs, texts, n, percent):
+def _groups(texts: list[tuple], n: int, percent: int) -> dict:
     sets = {}
     for i, text, *_ in texts:
         w = _words(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -51,8 +50,28 @@ def test_near_duplicate_groups_equal_brute_force(docs, texts, n, percent):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
             old, new = max(group[a], group[b]), min(group[a], group[b])
             group = {i: new if g == old else g for i, g in group.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+@pytest.mark.parametrize("n,percent", [(3, 90), (2, 50)])
+def test_near_duplicate_groups_equal_brute_force(docs, texts, n, percent):
     got = {r[0]: (r[1], r[2]) for r in ngram_join.near_duplicate_groups(docs, n, percent).collect()}
-    assert got == {i: (len(s), group[i]) for i, s in sets.items()}
+    assert got == _groups(texts, n, percent)
+
+
+def test_near_copies_about_the_threshold_equal_brute_force(spark):
+    """Copies of one made-up text with a few words exchanged or left out; about half of the pairs are similar enough."""
+    draw = np.random.default_rng(11)
+    rows = []
+    for i in range(150):
+        words = [f"w{j}" for j in range(120)]
+        for place in draw.choice(120, draw.integers(1, 6), replace=False):
+            words[place] = str(draw.choice(["", "x", "y", f"own{i}"]))
+        rows.append((int(i * 7 % 150), " ".join(words)))
+    want = _groups(rows, 3, 90)
+    got = ngram_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), 3, 90)
+    assert {r[0]: (r[1], r[2]) for r in got.collect()} == want
+    assert len({group for _, group in want.values()}) > 5
 
 
 def test_repeated_passages_equal_brute_force(docs, texts):
