@@ -35,7 +35,7 @@ FREQUENT_KEPT = 500_000
 # candidate, counted in shared n-grams.  These too only steer the work.
 MOST_MATCHES = 4
 VERIFYING = 5.0
-# Ids are broadcast up to this count (8 bytes each), else joined by a shuffle.
+# Tables of ids are broadcast up to this count of rows (8 to 24 bytes each), else joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 # Documents whose sets are compared in one task, on each side.
 BLOCK_DOCUMENTS = 2_000
@@ -62,19 +62,20 @@ def near_duplicate_groups(
         docs.mapInArrow(
             lambda batches: _prefix_rows(batches, words, percent, frequent.value),
             "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, prefix array<bigint>, matches int",
-        )
+        ).withColumn("row", F.monotonically_increasing_id())
+    )
+    # Equal sets form one class, known by its smallest id and represented by one of its rows.
+    classes = materialize(
+        sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class"), F.min("row").alias("row"))
     )
-    # Equal sets form one class, represented by its smallest id.
-    classes = sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class"))
-    members = sets.select("doc_id", "n_shingles", "key_a", "key_b").join(classes, ["key_a", "key_b"], "left")
+    members = sets.select("doc_id", "n_shingles", "key_a", "key_b").join(classes.drop("row"), ["key_a", "key_b"], "left")
     postings = (
-        sets.join(F.broadcast(classes) if _few(classes) else classes, ["key_a", "key_b"])
-        .where("doc_id = class")
-        .dropDuplicates(["key_a", "key_b"])
+        sets.drop("doc_id")
+        .join(_small(classes.select("row", F.col("class").alias("doc_id"))), "row")
         .select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     )
-    lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    postings = materialize(postings.join(lists.where("low < high"), "token"))
+    lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    postings = materialize(postings.join(_small(materialize(lists)), "token"))
 
     links = _verified(docs, _hub_pairs(postings), words, percent)
     groups = materialize(connected_components(links))
@@ -186,8 +187,9 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
         )
 
 
-def _few(df: DataFrame) -> bool:
-    return df.count() <= BROADCAST_IDS
+def _small(df: DataFrame) -> DataFrame:
+    """``df``, a few numbers in each row, to be broadcast if its rows are counted to be few."""
+    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
 
 
 def _hub_pairs(postings: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def _all_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFram
     found = groups.withColumnsRenamed({"node": "doc_id", "component": "group"})
     left = (
         postings.drop("low", "high", "length")
-        .join(F.broadcast(found) if _few(found) else found, "doc_id", "left")
+        .join(_small(found), "doc_id", "left")
         .withColumn("group", F.coalesce("group", "doc_id"))
     )
     mixed = left.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
@@ -253,14 +255,14 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                     ["doc_id", "grams"],
                 )
 
-    wanted = docs.join(F.broadcast(ids) if _few(ids) else ids, "doc_id", "left_semi")
+    wanted = docs.join(_small(ids), "doc_id", "left_semi")
     sets = wanted.mapInArrow(full_sets, "doc_id bigint, grams array<bigint>")
     # Documents are dealt to blocks and pairs to pairs of blocks, so a set travels once for many pairs.
     blocks = F.lit(max(1, ids.count() // BLOCK_DOCUMENTS))
     cell = ["block_a", "block_b"]
     pairs = pairs.withColumns({f"block_{c}": F.pmod(F.xxhash64(c), blocks) for c in "ab"})
     needed = pairs.select(F.struct(*cell).alias("cell"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = needed.join(sets, "doc_id").select(F.col("cell.block_a").alias("of_a"), F.col("cell.block_b").alias("of_b"), "doc_id", "grams")
+    needed = sets.join(_small(materialize(needed)), "doc_id").select(F.col("cell.block_a").alias("of_a"), F.col("cell.block_b").alias("of_b"), "doc_id", "grams")
     similar = pairs.groupBy(*cell).cogroup(needed.groupBy("of_a", "of_b"))
     return materialize(similar.applyInArrow(lambda p, s: _similar_pairs(p, s, percent), "a bigint, b bigint"))
 
