@@ -6,7 +6,8 @@ share one of the first few n-grams of either, or ``m`` of the first few plus
 ``m - 1``; how many these are follows from both sizes.  A document whose
 prefix holds frequent n-grams would meet many candidates, so it takes a longer
 prefix and asks for correspondingly more shared n-grams before a pair is
-verified on the full sets.
+verified on the full sets.  Before that, short signatures that bound how far
+two sets differ rule out most of the pairs that are not similar enough.
 
 Large groups of near copies are joined through hubs.  Each n-gram's documents
 are first compared with one of them only; what this links forms components,
@@ -61,7 +62,7 @@ def near_duplicate_groups(
     sets = materialize(
         docs.mapInArrow(
             lambda batches: _prefix_rows(batches, words, percent, frequent.value),
-            "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, prefix array<bigint>, matches int",
+            "doc_id bigint, n_shingles bigint, key_a bigint, key_b bigint, prefix array<bigint>, matches int, signature array<bigint>",
         ).withColumn("row", F.monotonically_increasing_id())
     )
     # Equal sets form one class, known by its smallest id and represented by one of its rows.
@@ -69,17 +70,17 @@ def near_duplicate_groups(
         sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class"), F.min("row").alias("row"))
     )
     members = sets.select("doc_id", "n_shingles", "key_a", "key_b").join(classes.drop("row"), ["key_a", "key_b"], "left")
+    chosen = sets.drop("doc_id").join(_small(classes.select("row", F.col("class").alias("doc_id"))), "row")
+    signatures = chosen.select("doc_id", F.col("n_shingles").alias("n"), "signature")
     postings = (
-        sets.drop("doc_id")
-        .join(_small(classes.select("row", F.col("class").alias("doc_id"))), "row")
-        .select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
+        chosen.select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     )
     lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     postings = materialize(postings.join(_small(materialize(lists)), "token"))
 
-    links = _verified(docs, _hub_pairs(postings), words, percent)
+    links = _verified(docs, _plausible(_hub_pairs(postings), signatures, percent), words, percent)
     groups = materialize(connected_components(links))
-    rest = _verified(docs, _all_pairs(postings, groups, percent), words, percent)
+    rest = _verified(docs, _plausible(_all_pairs(postings, groups, percent), signatures, percent), words, percent)
     if not rest.isEmpty():
         groups = materialize(connected_components(links.unionByName(rest)))
     return members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
@@ -147,16 +148,28 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return tokens[order], top["n"].to_numpy()[order]
 
 
+def _signature(grams: np.ndarray) -> np.ndarray:
+    """Two to four bits for each n-gram; bit i tells whether an odd number of them have i as their last bits.
+
+    Two sets differ in at least as many n-grams as their signatures in bits.
+    The halves of a signature, xor-ed, are the signature of half the length.
+    """
+    bits = max(64, 1 << (2 * len(grams)).bit_length())
+    counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((counts & 1).astype(bool)).view(np.int64)
+
+
 def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
     known, counts = frequent
     for batch in batches:
-        ids, sizes, keys_a, keys_b, prefixes, matches = [], [], [], [], [], []
+        ids, sizes, keys_a, keys_b, prefixes, matches, signatures = [], [], [], [], [], [], []
         for doc_id, grams in document_sets(batch, words):
             n = len(grams)
             ids.append(doc_id)
             sizes.append(n)
             keys_a.append(np.bitwise_xor.reduce(mix(grams + np.uint64(1))) if n else 0)
             keys_b.append(grams.sum(dtype=np.uint64))
+            signatures.append(_signature(grams))
             if not n:
                 prefixes.append(grams)
                 matches.append(0)
@@ -174,6 +187,7 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
             matches.append(best)
         flat = np.concatenate([*prefixes, np.zeros(0, np.uint64)]).view(np.int64)
         offsets = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
+        ends = np.cumsum([0, *map(len, signatures)]).astype(np.int32)
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids, pa.int64()),
@@ -182,8 +196,9 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
                 pa.array(np.array(keys_b, np.uint64).view(np.int64)),
                 pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat)),
                 pa.array(matches, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*signatures, np.zeros(0, np.int64)]))),
             ],
-            ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "matches"],
+            ["doc_id", "n_shingles", "key_a", "key_b", "prefix", "matches", "signature"],
         )
 
 
@@ -238,6 +253,30 @@ def _all_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFram
     )
 
 
+def _plausible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) but those whose signatures show that they differ too much."""
+    pairs = materialize(pairs)
+    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    signatures = materialize(signatures.join(_small(ids), "doc_id", "left_semi"))
+    of_a, of_b = (signatures.withColumnsRenamed({"doc_id": c, "n": f"n_{c}", "signature": f"signature_{c}"}) for c in "ab")
+    xor = lambda x, y: x.bitwiseXOR(y)
+
+    def halved_if_longer(one: str, other: str):
+        half = (F.size(one) / 2).cast("int")
+        halved = F.zip_with(F.slice(one, F.lit(1), half), F.slice(one, half + 1, half), xor)
+        return F.when(F.size(one) > F.size(other), halved).otherwise(F.col(one))
+
+    # Null where one signature is over twice as long as the other; those pairs stay.
+    bits = F.aggregate(
+        F.zip_with(halved_if_longer("signature_a", "signature_b"), halved_if_longer("signature_b", "signature_a"), xor),
+        F.lit(0),
+        lambda total, x: total + F.bit_count(x),
+    )
+    sizes = F.col("n_a") + F.col("n_b")
+    apart = bits > sizes - 2 * _needed_of_both(sizes, percent)
+    return pairs.join(of_a, "a").join(of_b, "b").where(apart.isNull() | ~apart).select("a", "b").distinct()
+
+
 def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose full sets are similar enough."""
     pairs = materialize(pairs)
