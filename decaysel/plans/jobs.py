@@ -24,7 +24,7 @@ from decaysel.operators.corpus import (
     token_index,
     word_counts,
 )
-from decaysel.operators.features import rejected_lines, text_ngrams
+from decaysel.operators.features import feature_file_features, rejected_lines, text_ngrams
 from decaysel.operators.matching import (
     feature_hit_counts,
     match_phrase_pairs,
@@ -45,7 +45,7 @@ from decaysel.plans import deliveries, incremental, prepare, reports, requests,
 from decaysel.plans.storage import fresh_dir, materialize
 from decaysel.streaming import jobs as streams
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
-from decaysel.sources.files import read_text_in_order, write_phrases
+from decaysel.sources.files import read_text_in_order, write_phrase_pairs, write_phrases
 from decaysel.sources.lines import (
     CORPUS_LINES_SCHEMA,
     PHRASE_LINES_SCHEMA,
@@ -238,6 +238,19 @@ def export_feature_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.text(out).select(F.col("value").alias("line"))
 
 
+def testset_phrase_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes the phrase-table entries whose source phrase occurs in a test set, and reads them back."""
+    table = phrase_lines(spark, tables_dir).where(F.col("file_path").endswith(f".{SRC_TAG}-{TRG_TAG}"))
+    entries = feature_file_features(table).where("trg_phrase <> ''")
+    tests = testset_file(testset_lines(spark, tables_dir), "testsets/it-01.en")
+    tests = tests.select(F.col("line_no").alias("id"), F.col("text").alias("src"))
+    found = match_phrases(tests, entries.select(F.col("src_phrase").alias("phrase")), carry=())
+    out = fresh_dir(spark, "phrase-pairs")
+    write_phrase_pairs(entries.join(found.select(F.col("phrase").alias("src_phrase")), "src_phrase", "left_semi"), out)
+    written = spark.read.text(out, lineSep="\n").withColumnRenamed("value", "line")
+    return feature_file_features(written)
+
+
 def read_feature_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select.file_features(phrase_lines(spark, tables_dir), FEATURE_FILE)
 
@@ -430,6 +443,17 @@ def selection_overlap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.selection_overlap(a, b)
 
 
+def selection_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs to add, remove or replace in the selection made before the deliveries since April 2026."""
+    lines, tests = corpus_lines(spark, tables_dir), testset_lines(spark, tables_dir)
+    then = lines.where(F.col("ingested_at") <= F.lit("2026-04-01 00:00:00+00:00").cast("timestamp"))
+    new = select.select_by_testset(lines, tests, STEM, SRC_TAG, TRG_TAG, TESTSET, n=N)
+    sides = then.where(F.col("file_path").isin(SRC_FILE, TRG_FILE)).select("file_path").distinct().count()
+    # Nothing could be selected while a side had not been delivered.
+    old = select.select_by_testset(then, tests, STEM, SRC_TAG, TRG_TAG, TESTSET, n=N) if sides == 2 else new.where("false")
+    return reports.selection_changes(old, new)
+
+
 def select_for_every_testset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select.select_for_every_testset(
         corpus_lines(spark, tables_dir), testset_lines(spark, tables_dir), STEM, (SRC_TAG, TRG_TAG), n=100

@@ -267,6 +267,28 @@ def selection_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def selection_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """What turns the selection ``old`` into ``new``: ``(id, change, src, trg)`` for each id that differs.
+
+    ``change`` is 'added', 'removed' or 'changed' (its texts are no longer
+    the same); texts are the new ones, or the old ones of a removed pair.
+    A pair that only moved in rank or score gives no row.
+    """
+    before = old.select("id", F.struct("src", "trg").alias("_old"))
+    after = new.select("id", F.struct("src", "trg").alias("_new"))
+    texts = F.coalesce("_new", "_old")
+    return (
+        before.join(after, "id", "full_outer")
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select(
+            "id",
+            F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").otherwise("changed").alias("change"),
+            texts["src"].alias("src"),
+            texts["trg"].alias("trg"),
+        )
+    )
+
+
 def corrected_lines(lines: DataFrame) -> DataFrame:
     """Lines whose deliveries carry at least two distinct texts (NULL counts as a text)."""
     return (

@@ -100,6 +100,12 @@ def read_text_in_order(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path, line_sep="\n").withColumnRenamed("text", "line")
 
 
+def write_phrase_pairs(pairs: DataFrame, path: str, overwrite: bool = False) -> None:
+    """Writes ``(src_phrase, trg_phrase)`` rows as a plain text feature file, one pair a line."""
+    lines = pairs.select(F.concat_ws(" ||| ", "src_phrase", "trg_phrase").alias("value"))
+    lines.write.mode(_mode(overwrite)).text(path)
+
+
 def write_phrases(phrases: DataFrame, path: str, col: str = "phrase", overwrite: bool = False) -> None:
     """Writes one phrase per line as a plain text feature file (no header)."""
     phrases.select(F.col(col).alias("value")).write.mode(_mode(overwrite)).text(path)

@@ -338,3 +338,31 @@ def test_preparing_from_two_text_files_of_unequal_length(spark, scratch):
     assert (stats["num_lines"], stats["trg_lines"], stats["num_pairs"]) == (4, 3, 3)
     with pytest.raises(FileNotFoundError):
         prepare.prepare_text_files(spark, src, trg + "x", out)
+
+
+def test_selection_changes_turn_the_old_selection_into_the_new(spark, tables):
+    from decaysel.plans import reports
+
+    schema = "id bigint, src string, trg string"
+    old = spark.createDataFrame([(1, "a", None), (2, "b", "x"), (3, "c", "y"), (5, None, None)], schema)
+    new = spark.createDataFrame([(1, "a", None), (2, "b", None), (4, "d", "z"), (5, None, None)], schema)
+    rows = {tuple(r) for r in reports.selection_changes(old, new).collect()}
+    assert rows == {(2, "changed", "b", None), (3, "removed", "c", "y"), (4, "added", "d", "z")}
+
+    now = jobs.select_by_testset_job(spark, tables).select("id").collect()
+    changes = jobs.selection_changes_job(spark, tables).collect()
+    assert len({r.id for r in changes}) == len(changes)
+    assert {r.id for r in changes if r.change != "removed"} <= {r.id for r in now}
+
+
+def test_phrase_pairs_of_a_test_set_equal_a_plain_search(spark, tables):
+    from decaysel.operators.features import feature_file_features
+    from decaysel.sources.lines import testset_file
+
+    texts = testset_file(jobs.testset_lines(spark, tables), "testsets/it-01.en").collect()
+    texts = [f" {' '.join(r.text.split())} " for r in texts if r.text]
+    table = jobs.phrase_lines(spark, tables).where("file_path like '%.en-es'")
+    entries = {(r.src_phrase, r.trg_phrase) for r in feature_file_features(table).collect() if r.trg_phrase}
+    expected = {e for e in entries if any(f" {e[0]} " in t for t in texts)}
+    found = [(r.src_phrase, r.trg_phrase) for r in jobs.testset_phrase_pairs_job(spark, tables).collect()]
+    assert expected and sorted(found) == sorted(expected)
