@@ -162,6 +162,15 @@ def test_shards_are_even_and_keep_copies_together(spark, docs):
     assert all(sorted(s["slot"]) == list(range(len(s))) for _, s in placed.groupby("shard"))
 
 
+def test_shards_keep_small_groups_whole_beside_a_large_one(spark):
+    # 800 rows of one key, 600 pairs and 400 single rows; a shard holds 100.
+    link = "case when id < 800 then 'large' when id < 2000 then concat('pair ', id div 2) end link"
+    placed = sharding.balanced_shards(spark.range(2400).selectExpr("id doc_id", link), "link").toPandas()
+    assert set(placed.groupby("shard").size()) == {100}
+    used = placed.groupby("link")["shard"].nunique()
+    assert used.pop("large") == 8 and len(used) == 600 and set(used) == {1}
+
+
 def test_fingerprints_follow_content(docs, texts):
     text = " ".join(t[1] for t in texts[:20])
     a, shifted, other, same = fingerprints.fingerprint_texts(pa.array([text, "Some more. " + text, text[::-1], text]))
