@@ -212,6 +212,20 @@ def test_page_text(spark):
     }
 
 
+def test_copied_pages_and_quotations_keep_their_text(spark):
+    # Pages made up for the test.
+    menu = "<div>Home News Sport Weather Video Radio More Search About us</div><p>Log in</p>"
+    quote = "a long remark that two of the stories quote word for word"
+    stories = [f"Story {i} tells of {i} things that no other page of the host knows" for i in range(6)]
+    pages = [(i, "http://a.example/", f"{menu}<p>{s}" + f"<p>{quote}" * (i < 2)) for i, s in enumerate(stories)]
+    pages += [pages[0], (10, "http://a.example/copy", pages[0][2])]
+    pages += [(i, "http://b.example/", f"{menu}<p>{stories[0]}") for i in (11, 12)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    want = {i: s + f"\n\n{quote}" * (i < 2) for i, s in enumerate(stories)}
+    want |= {10: want[0]} | dict.fromkeys((11, 12), "Home News Sport Weather Video Radio More Search About us\n\nLog in\n\n" + stories[0])
+    assert len(got) == len(pages) and {r.page_id: r.text for r in got} == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicate_groups(none).isEmpty()
