@@ -226,6 +226,14 @@ def test_copied_pages_and_quotations_keep_their_text(spark):
     assert len(got) == len(pages) and {r.page_id: r.text for r in got} == want
 
 
+def test_boilerplate_is_counted_over_all_pages_of_a_host(spark):
+    # Pages made up for the test: a notice is on 12 of 60 pages, which are read in groups of about 4.
+    notice = "<p>This section is written by guests and not by our own staff"
+    pages = [(i, "http://a.example/", f"<p>Story {i}" + notice * (i % 5 == 0)) for i in range(60)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string"), group_pages=4)
+    assert {r.page_id: r.text for r in got.collect()} == {i: f"Story {i}" for i in range(60)}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicate_groups(none).isEmpty()
