@@ -212,6 +212,20 @@ def test_page_text(spark):
     }
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='content has-sidebar'><article>Text</article></div>",
+        "<article class='post comments-open'>Text</article>",
+        "<main><article class='notice'>Text<div class='ad'>buy</div></article></main>",
+        "<div id='widget'>Menu<div class='social'><article>Text</article></div></div>",
+        "<article>Text</article><div id='comments'><article>I agree</article></div>",
+    ],
+)
+def test_classes_do_not_hide_the_article_of_a_page(page):
+    assert html_text.blocks_of(page) == (["Text"], True)
+
+
 def test_copied_pages_and_quotations_keep_their_text(spark):
     # Pages made up for the test.
     menu = "<div>Home News Sport Weather Video Radio More Search About us</div><p>Log in</p>"
