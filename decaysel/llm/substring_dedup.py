@@ -6,6 +6,8 @@ the same name to the same content.  Equal passages therefore contain equal
 high-level symbols in their interior, wherever they stand.  Each window of
 words is filed under the rarest-looking symbol that its own words determine;
 one shuffle brings equal symbols together, where the windows are compared.
+Windows of very frequent symbols are filed under their own hash instead, so
+that no task has to hold all of them.
 Of the corpus, only symbols and window fingerprints move, not the text.
 """
 
@@ -22,6 +24,10 @@ from pyspark.sql import functions as F
 from decaysel.llm.words import mix, ngram_hashes, span_hashes, text_bytes, text_slices, word_spans
 
 ROUNDS = 2
+# Symbols of more windows than this are frequent, as estimated from one document in so many.
+SYMBOL_WINDOWS = 2_000_000
+SAMPLED = 64
+_FILED = "symbol bigint, doc_id bigint, start int, length int, windows binary"
 _FAR = 1 << 40
 _FINGERPRINT_BYTES = 6
 
@@ -73,9 +79,9 @@ def cut_repeated_passages(docs: DataFrame, window: int) -> DataFrame:
 
 def _repeats(docs: DataFrame, window: int) -> DataFrame:
     """(doc_id, repeats): for each document its runs of windows that also start earlier."""
-    filed = "symbol bigint, doc_id bigint, start int, length int, windows binary"
+    frequent = _frequent_symbols(docs, window)
     return (
-        docs.mapInArrow(lambda batches: _filed_windows(batches, window), filed)
+        docs.mapInArrow(lambda batches: _filed_windows(batches, window, frequent), _FILED)
         .repartition("symbol")
         .sortWithinPartitions("symbol", "doc_id", "start")
         .mapInArrow(_later_windows, "doc_id bigint, start int, length int")
@@ -84,6 +90,14 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _frequent_symbols(docs: DataFrame, window: int, most: int = SYMBOL_WINDOWS, sampled: int = SAMPLED) -> np.ndarray:
+    """Symbols of more than about ``most`` windows.  They decide where windows are compared, not the result."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0)
+    filed = sample.mapInArrow(lambda batches: _filed_windows(batches, window), _FILED).where(F.octet_length("windows") > 0)
+    sizes = filed.groupBy("symbol").agg(F.sum("length").alias("n")).where(F.col("n") * sampled > most)
+    return np.array([row.symbol for row in sizes.collect()], np.int64).view(np.uint64)
+
+
 def recompress(names: np.ndarray, texts: np.ndarray, rounds: int = ROUNDS):
     """(symbols, low, high): the names after ``rounds``, in order, and the words that determine each.
 
@@ -156,9 +170,11 @@ def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, np.diff(np.r_[at, len(new)])
 
 
-def _filed_windows(batches, window: int) -> Iterator[pa.RecordBatch]:
+def _filed_windows(batches, window: int, frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
     """Consecutive windows filed under one symbol, as one row with their fingerprints.
 
+    Windows of ``frequent`` symbols are filed under their own hash.
+
     Of windows that repeat within a slice only the first is filed; the others
     are already known to be repeats and pass as rows without fingerprints.
     """
@@ -176,6 +192,8 @@ def _filed_windows(batches, window: int) -> Iterator[pa.RecordBatch]:
             filed = _window_symbols(names, texts, hashes, window)
             at = np.flatnonzero(texts[: len(hashes)] == texts[window - 1 :])
             hashes, filed, text = hashes[at], filed[at], texts[at]
+            if frequent is not None and len(frequent):
+                filed = np.where(np.isin(filed, frequent), hashes, filed)
             ids = rows.column("doc_id").to_numpy()[text]
             places = (at - bounds[text]).astype(np.int32)
             _, first, group = np.unique(hashes, return_index=True, return_inverse=True)
