@@ -47,10 +47,12 @@ def _items(benchmark: DataFrame, id_col: str, text_col: str, window: int) -> Dat
     )
 
 
-def rarest_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
+def rarest_terms(docs: DataFrame, items: DataFrame, near: bool = False) -> DataFrame:
     """(term, item, place, needed): for each phrase of each item its rarest terms in ``docs``.
 
-    Phrases with a term that no document has are left out.  ``needed`` is how
+    Phrases with a term that no document has are left out, as they occur
+    nowhere; with ``near`` only such terms are, and phrases of which too few
+    terms are left.  ``needed`` is how
     many of these terms an occurrence of any phrase of the item holds at least.
     """
     terms = materialize(items.select("item", "width", "item_words", F.posexplode("item_words").alias("place", "term")))
@@ -59,10 +61,13 @@ def rarest_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
     known = terms.join(counts, "term", "left").select("item", "width", "place", "term", F.coalesce("count", F.lit(0)).alias("n"),
         F.explode(F.sequence(F.greatest(F.lit(0), F.col("place") - F.col("width") + 1), F.least("place", F.size("item_words") - F.col("width")))).alias("start"))
     phrase = Window.partitionBy("item", "start")
+    found = F.min("n").over(phrase) > 0
+    if near:
+        known, found = known.where("n > 0"), F.count("*").over(phrase) >= F.least("width", F.lit(RAREST))
     return materialize(
         known.withColumn("rank", F.row_number().over(phrase.orderBy("n", "place")))
-        .withColumn("absent", F.min("n").over(phrase) == 0)
-        .where(~F.col("absent") & (F.col("rank") <= RAREST))
+        .withColumn("found", found)
+        .where(F.col("found") & (F.col("rank") <= RAREST))
         .select("term", "item", "place", F.least("width", F.lit(RAREST)).alias("needed"))
         .distinct()
     )
@@ -145,11 +150,12 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, window: int = 10, s
     """(doc_id, item_id): documents that hold an item's telling terms near their places in a phrase.
 
     All terms of :func:`rarest_terms` needed for a phrase must stand at most
-    ``slack`` words from where an exact occurrence would have them.
+    ``slack`` words from where an exact occurrence would have them.  Words of
+    the item that no document has may be replaced.
     """
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     items = _items(benchmark, "item_id", "text", window)
-    terms = rarest_terms(docs, items)
+    terms = rarest_terms(docs, items, near=True)
     shifted = positional_index(docs, terms).join(_small(terms), "term").withColumn("start", F.col("position") - F.col("place"))
     # Two overlapping grids of cells put starts at most ``slack`` apart into one cell of either.
     cell = F.explode(F.array(F.floor(F.col("start") / (2 * slack)) * 2, F.floor((F.col("start") + slack) / (2 * slack)) * 2 + 1))

@@ -128,6 +128,14 @@ def test_benchmark_phrases_equal_brute_force(spark, docs, texts):
     assert {(i, x) for i, w in want.items() for x in w[2]} <= {tuple(r) for r in near}
 
 
+def test_items_with_a_replaced_word_are_near(spark):
+    # Texts made up for the test.
+    item = spark.createDataFrame([("q", "which old zeppelin crossed the lake at noon")], "item_id string, text string")
+    texts = [(1, "they ask which old balloon crossed the lake at noon"), (2, "the lake is old"), (3, "nothing of it")]
+    found = decontamination.proximity_matches(spark.createDataFrame(texts, "doc_id bigint, text string"), item)
+    assert [tuple(row) for row in found.collect()] == [(1, "q")]
+
+
 def test_packing_places_every_token_once(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     packed = packing.pack_documents(docs, path, end_id=2, length=64).toPandas()
