@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decaysel.llm import decontamination, html_text, language, ngram_join, packing, quality, sharding, substring_dedup, token_files
+from decaysel.llm import decontamination, hard_negatives, html_text, importance, language, ngram_join, packing, quality, sharding, substring_dedup, token_files
 from decaysel.plans.storage import fresh_dir
 
 
@@ -94,3 +94,14 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
     """Main text of every web page."""
     found = html_text.main_text(_table(spark, tables, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
+    """Weighs all documents by the word pairs of the benchmark and draws a quarter of those with 20 words or more."""
+    found = importance.resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank", "n_words")
+
+
+def label_negatives(vectors: DataFrame) -> DataFrame:
+    """Hard negatives of every hundredth vector, compared with all of them."""
+    return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
