@@ -10,10 +10,11 @@ verified on the full sets.  Before that, short signatures that bound how far
 two sets differ rule out most of the pairs that are not similar enough.
 
 Large groups of near copies are joined through hubs.  Each n-gram's documents
-are first compared with one of them only; what this links forms components,
+are first compared with two of them only; what this links forms components,
 and the exhaustive comparison that follows skips pairs already inside one
-component.  So no group of copies is expanded into its pairs, and no link
-between two components is missed.
+component.  It joins documents by their rare n-grams, and compares those of a
+frequent n-gram inside tasks.  So no group of copies is expanded into its
+pairs, and no link between two components is missed.
 """
 
 from __future__ import annotations
@@ -26,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from decaysel.llm.components import connected_components
-from decaysel.llm.words import mix, ngram_hashes, span_hashes, text_bytes, text_slices, word_spans
+from decaysel.llm.set_links import document_sets, hub_pairs, link_rest, needed_of_both, plausible, signature, small, verified
+from decaysel.llm.words import mix
 from decaysel.plans.storage import materialize
 
 # The most frequent n-grams, up to this many, order the prefixes.  This only
@@ -36,10 +38,8 @@ FREQUENT_KEPT = 500_000
 # candidate, counted in shared n-grams.  These too only steer the work.
 MOST_MATCHES = 4
 VERIFYING = 5.0
-# Tables of ids are broadcast up to this count of rows (8 to 24 bytes each), else joined by a shuffle.
-BROADCAST_IDS = 2_000_000
-# Documents whose sets are compared in one task, on each side.
-BLOCK_DOCUMENTS = 2_000
+# An n-gram in more prefixes than this is frequent: its documents are compared in tasks instead of joined.
+JOINED_DOCUMENTS = 32
 
 
 def near_duplicate_groups(
@@ -70,19 +70,19 @@ def near_duplicate_groups(
         sets.where("n_shingles > 0").groupBy("key_a", "key_b").agg(F.min("doc_id").alias("class"), F.min("row").alias("row"))
     )
     members = sets.select("doc_id", "n_shingles", "key_a", "key_b").join(classes.drop("row"), ["key_a", "key_b"], "left")
-    chosen = sets.drop("doc_id").join(_small(classes.select("row", F.col("class").alias("doc_id"))), "row")
+    chosen = sets.drop("doc_id").join(small(classes.select("row", F.col("class").alias("doc_id"))), "row")
     signatures = chosen.select("doc_id", F.col("n_shingles").alias("n"), "signature")
     postings = (
         chosen.select("doc_id", F.col("n_shingles").alias("n"), "matches", F.size("prefix").alias("length"), F.posexplode("prefix").alias("place", "token"))
     )
-    lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    postings = materialize(postings.join(_small(materialize(lists)), "token"))
+    lists = postings.groupBy("token").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("size"))
+    postings = materialize(postings.join(small(materialize(lists.where("low < high"))), "token"))
+    rare, common = postings.where(F.col("size") <= JOINED_DOCUMENTS), postings.where(F.col("size") > JOINED_DOCUMENTS)
 
-    links = _verified(docs, _plausible(_hub_pairs(postings), signatures, percent), words, percent)
+    links = verified(docs, plausible(hub_pairs(postings), signatures, percent), words, percent)
     groups = materialize(connected_components(links))
-    rest = _verified(docs, _plausible(_all_pairs(postings, groups, percent), signatures, percent), words, percent)
-    if not rest.isEmpty():
-        groups = materialize(connected_components(links.unionByName(rest)))
+    links = links.unionByName(verified(docs, plausible(_all_pairs(rare, groups, percent), signatures, percent), words, percent))
+    groups = link_rest(docs, links, common.select(F.col("token").alias("key"), "doc_id"), signatures, words, percent)
     return members.join(groups.withColumnRenamed("node", "class"), "class", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class", "doc_id").alias("component_id")
     )
@@ -95,30 +95,11 @@ def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
 
 
-def document_sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]:
-    """(id, ascending distinct n-gram hashes) for each row of ``batch`` (doc_id, text)."""
-    for rows in text_slices(batch, "text"):
-        data, offsets = text_bytes(rows.column("text"))
-        starts, ends, bounds = word_spans(data, offsets)
-        tokens = span_hashes(data, starts, ends, lower=True)
-        grams = ngram_hashes(tokens, words)
-        for doc_id, a, b in zip(rows.column("doc_id").to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
-            if b - a >= words:
-                yield doc_id, np.unique(grams[a : b - words + 1])
-            else:
-                yield doc_id, mix(ngram_hashes(tokens[a:b], b - a) + np.uint64(b - a)) if b > a else grams[:0]
-
-
 def _needed(n: int, percent: int) -> int:
     """Shared n-grams that a set of ``n`` has with any similar set, at least."""
     return -(-n * percent // 100)
 
 
-def _needed_of_both(sizes, percent: int):
-    """Shared n-grams that two similar sets have at least, from the sum of their ``sizes`` (numbers or a column)."""
-    return (percent * sizes + 99 + percent - (percent * sizes + 99 + percent) % (100 + percent)) / (100 + percent)
-
-
 def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarray]:
     """(n-grams, document counts), ascending by n-gram, of the most frequent ones.
 
@@ -148,17 +129,6 @@ def _frequent_ngrams(docs: DataFrame, words: int) -> tuple[np.ndarray, np.ndarra
     return tokens[order], top["n"].to_numpy()[order]
 
 
-def _signature(grams: np.ndarray) -> np.ndarray:
-    """Two to four bits for each n-gram; bit i tells whether an odd number of them have i as their last bits.
-
-    Two sets differ in at least as many n-grams as their signatures in bits.
-    The halves of a signature, xor-ed, are the signature of half the length.
-    """
-    bits = max(64, 1 << (2 * len(grams)).bit_length())
-    counts = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
-    return np.packbits((counts & 1).astype(bool)).view(np.int64)
-
-
 def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.RecordBatch]:
     known, counts = frequent
     for batch in batches:
@@ -169,7 +139,7 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
             sizes.append(n)
             keys_a.append(np.bitwise_xor.reduce(mix(grams + np.uint64(1))) if n else 0)
             keys_b.append(grams.sum(dtype=np.uint64))
-            signatures.append(_signature(grams))
+            signatures.append(signature(grams))
             if not n:
                 prefixes.append(grams)
                 matches.append(0)
@@ -181,7 +151,7 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
             order = np.argsort(cost, kind="stable")
             # Documents met over the n-grams that find partners of this size or more, for each number of matches.
             asked = np.arange(1, min(MOST_MATCHES, _needed(n, percent)) + 1)
-            met = np.cumsum(cost[order])[n - int(_needed_of_both(2 * n, percent)) + asked - 1]
+            met = np.cumsum(cost[order])[n - int(needed_of_both(2 * n, percent)) + asked - 1]
             best = int(asked[np.argmin(met * (1 + VERIFYING / asked))])
             prefixes.append(grams[order[: n - _needed(n, percent) + best]])
             matches.append(best)
@@ -202,41 +172,21 @@ def _prefix_rows(batches, words: int, percent: int, frequent) -> Iterator[pa.Rec
         )
 
 
-def _small(df: DataFrame) -> DataFrame:
-    """``df``, a few numbers in each row, to be broadcast if its rows are counted to be few."""
-    return F.broadcast(df) if df.count() <= BROADCAST_IDS else df
-
-
-def _hub_pairs(postings: DataFrame) -> DataFrame:
-    """Each document with the hubs that hold most of its prefix, a hub being an n-gram's smallest or largest id.
-
-    This only has to find the bulk of the links inside large groups.
-    """
-    return (
-        postings.select("doc_id", "length", F.explode(F.array("low", "high")).alias("hub"))
-        .where("doc_id <> hub")
-        .groupBy(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-        .agg(F.count("*").alias("shared"), F.first("length").alias("length"))
-        .where("2 * shared >= length")
-        .select("a", "b")
-    )
-
-
 def _all_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Every pair from different components that shares as many n-grams as its prefixes ask for."""
     found = groups.withColumnsRenamed({"node": "doc_id", "component": "group"})
     left = (
-        postings.drop("low", "high", "length")
-        .join(_small(found), "doc_id", "left")
+        postings.drop("low", "high", "length", "size")
+        .join(small(found), "doc_id", "left")
         .withColumn("group", F.coalesce("group", "doc_id"))
     )
     mixed = left.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
     left = materialize(left.join(mixed.select("token"), "token", "left_semi"))
     right = left.withColumnsRenamed({c: f"{c}_b" for c in left.columns if c != "token"})
     # The smaller set of a pair is found by fewer n-grams, as its partner has at least its size.
-    left = left.where(F.col("place") < F.col("n") - _needed_of_both(2 * F.col("n"), percent) + F.col("matches"))
+    left = left.where(F.col("place") < F.col("n") - needed_of_both(2 * F.col("n"), percent) + F.col("matches"))
     asked = F.least("matches", "matches_b")
-    unshared = asked - _needed_of_both(F.col("n") + F.col("n_b"), percent)
+    unshared = asked - needed_of_both(F.col("n") + F.col("n_b"), percent)
     return (
         left.join(right, "token")
         .where(
@@ -251,92 +201,3 @@ def _all_pairs(postings: DataFrame, groups: DataFrame, percent: int) -> DataFram
         .where("shared >= matches")
         .select("a", "b")
     )
-
-
-def _plausible(pairs: DataFrame, signatures: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) but those whose signatures show that they differ too much."""
-    pairs = materialize(pairs)
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    signatures = materialize(signatures.join(_small(ids), "doc_id", "left_semi"))
-    of_a, of_b = (signatures.withColumnsRenamed({"doc_id": c, "n": f"n_{c}", "signature": f"signature_{c}"}) for c in "ab")
-    xor = lambda x, y: x.bitwiseXOR(y)
-
-    def halved_if_longer(one: str, other: str):
-        half = (F.size(one) / 2).cast("int")
-        halved = F.zip_with(F.slice(one, F.lit(1), half), F.slice(one, half + 1, half), xor)
-        return F.when(F.size(one) > F.size(other), halved).otherwise(F.col(one))
-
-    # Null where one signature is over twice as long as the other; those pairs stay.
-    bits = F.aggregate(
-        F.zip_with(halved_if_longer("signature_a", "signature_b"), halved_if_longer("signature_b", "signature_a"), xor),
-        F.lit(0),
-        lambda total, x: total + F.bit_count(x),
-    )
-    sizes = F.col("n_a") + F.col("n_b")
-    apart = bits > sizes - 2 * _needed_of_both(sizes, percent)
-    return pairs.join(of_a, "a").join(of_b, "b").where(apart.isNull() | ~apart).select("a", "b").distinct()
-
-
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose full sets are similar enough."""
-    pairs = materialize(pairs)
-    ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-
-    def full_sets(batches):
-        for batch in batches:
-            for rows in text_slices(batch, "text"):
-                found = list(document_sets(rows, words))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([i for i, _ in found], pa.int64()),
-                        pa.array([s.view(np.int64) for _, s in found], pa.list_(pa.int64())),
-                    ],
-                    ["doc_id", "grams"],
-                )
-
-    wanted = docs.join(_small(ids), "doc_id", "left_semi")
-    sets = wanted.mapInArrow(full_sets, "doc_id bigint, grams array<bigint>")
-    # Documents are dealt to blocks and pairs to pairs of blocks, so a set travels once for many pairs.
-    blocks = F.lit(max(1, ids.count() // BLOCK_DOCUMENTS))
-    cell = ["block_a", "block_b"]
-    pairs = pairs.withColumns({f"block_{c}": F.pmod(F.xxhash64(c), blocks) for c in "ab"})
-    needed = pairs.select(F.struct(*cell).alias("cell"), F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    needed = sets.join(_small(materialize(needed)), "doc_id").select(F.col("cell.block_a").alias("of_a"), F.col("cell.block_b").alias("of_b"), "doc_id", "grams")
-    similar = pairs.groupBy(*cell).cogroup(needed.groupBy("of_a", "of_b"))
-    return materialize(similar.applyInArrow(lambda p, s: _similar_pairs(p, s, percent), "a bigint, b bigint"))
-
-
-def _similar_pairs(pairs: pa.Table, sets: pa.Table, percent: int) -> pa.Table:
-    """The ``pairs`` (a, b) with a text each that are similar enough, from the ``sets`` of their documents."""
-    lists = sets.column("grams").combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    _, grams = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    sizes = lists.value_lengths().to_numpy().astype(np.int64)
-    ends = np.cumsum(sizes)
-    order = np.argsort(sets.column("doc_id").to_numpy(), kind="stable")
-    ids = sets.column("doc_id").to_numpy()[order]
-    a, b = pairs.column("a").to_numpy(), pairs.column("b").to_numpy()
-    by_a = np.argsort(a, kind="stable")
-    a, b = a[by_a], b[by_a]
-    marked = np.zeros(len(grams) + 1, np.int64)
-    found = []
-    for at, to in zip(*(np.flatnonzero(x) for x in (np.r_[True, a[1:] != a[:-1]], np.r_[a[1:] != a[:-1], True]))):
-        others = b[at : to + 1]
-        low, high = np.searchsorted(ids, others, "left"), np.searchsorted(ids, others, "right")
-        partner = np.repeat(np.arange(len(others)), high - low)
-        rows = order[np.repeat(low, high - low) + np.arange(len(partner)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)]
-        size = sizes[rows]
-        places = np.repeat(ends[rows] - np.cumsum(size), size) + np.arange(size.sum())
-        for own in order[np.searchsorted(ids, a[at], "left") : np.searchsorted(ids, a[at], "right")]:
-            mine = grams[ends[own] - sizes[own] : ends[own]]
-            marked[mine] = 1
-            shared = np.diff(np.r_[0, np.cumsum(marked[grams[places]])][np.r_[0, np.cumsum(size)]])
-            marked[mine] = 0
-            alike = 100 * shared >= percent * (len(mine) + size - shared)
-            found.append((a[at], others[np.unique(partner[alike])]))
-    return pa.table(
-        {
-            "a": np.repeat([x for x, _ in found], [len(y) for _, y in found]).astype(np.int64),
-            "b": np.concatenate([*(y for _, y in found), np.zeros(0, np.int64)]).astype(np.int64),
-        }
-    )

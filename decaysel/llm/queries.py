@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from decaysel.llm import decontamination, hard_negatives, html_text, importance, language, ngram_join, packing, quality, sharding, substring_dedup, token_files
+from decaysel.llm import decontamination, hard_negatives, html_text, importance, language, minhash, ngram_join
+from decaysel.llm import packing, quality, sharding, substring_dedup, token_files
 from decaysel.plans.storage import fresh_dir
 
 
@@ -105,3 +106,8 @@ def documents_like_benchmark(spark: SparkSession, tables: str) -> DataFrame:
 def label_negatives(vectors: DataFrame) -> DataFrame:
     """Hard negatives of every hundredth vector, compared with all of them."""
     return hard_negatives.hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles are at least 85% alike, and the one of each to keep."""
+    return minhash.minhash_groups(_table(spark, tables, "documents"), words=3, percent=85)

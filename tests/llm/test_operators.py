@@ -12,8 +12,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from decaysel.llm import decontamination, fingerprints, html_text, language, ngram_join, packing, quality, sharding
-from decaysel.llm import substring_dedup, token_files
+from decaysel.llm import decontamination, fingerprints, html_text, language, minhash, ngram_join, packing, quality
+from decaysel.llm import set_links, sharding, substring_dedup, token_files
 from decaysel.llm.tokens import encode
 
 SCHEMA = "doc_id bigint, text string, lang string, symbol string"
@@ -74,6 +74,59 @@ def test_near_copies_about_the_threshold_equal_brute_force(spark):
     assert len({group for _, group in want.values()}) > 5
 
 
+def _near_copies(count: int, changes: int, seed: int) -> list[tuple]:
+    """Copies of one made-up text, each with some words exchanged."""
+    draw = np.random.default_rng(seed)
+    rows = []
+    for i in range(count):
+        words = [f"w{j}" for j in range(100)]
+        for place in draw.choice(100, draw.integers(0, changes), replace=False):
+            words[place] = f"own{draw.integers(0, 50)}"
+        rows.append((i, " ".join(words)))
+    return rows
+
+
+@pytest.mark.parametrize("groups", [ngram_join.near_duplicate_groups, minhash.minhash_groups])
+def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch, groups):
+    compared = []
+    verify = set_links.verified
+
+    def counting(docs, pairs, *settings):
+        pairs = set_links.materialize(pairs)
+        compared[-1] += pairs.count()
+        return verify(docs, pairs, *settings)
+
+    for module in (set_links, ngram_join, minhash):
+        monkeypatch.setattr(module, "verified", counting)
+    # Small cells, so that a key's documents meet in several of them.
+    monkeypatch.setattr(set_links, "KEY_DOCUMENTS", 100)
+    for count in (200, 400):
+        compared.append(0)
+        rows = _near_copies(count, 9, 4)
+        got = groups(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4), 3, 85)
+        assert {r[0]: (r[1], r[2]) for r in got.collect()} == _groups(rows, 3, 85)
+    assert compared[1] < 3 * compared[0] and compared[1] < 10 * 400
+
+
+@pytest.mark.parametrize("n,percent", [(3, 85), (2, 60), (5, 80)])
+def test_minhash_groups_equal_brute_force(docs, texts, n, percent):
+    got = minhash.minhash_groups(docs, n, percent).collect()
+    assert {r[0]: (r[1], r[2]) for r in got} == _groups(texts, n, percent)
+    assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got)
+
+
+def test_bins_agree_as_often_as_sets_are_alike():
+    draw = np.random.default_rng(8)
+    for size in (5, 60, 2000):
+        agreed = []
+        for _ in range(60):
+            both = draw.integers(0, 1 << 64, size, dtype=np.uint64)
+            own = draw.integers(0, 1 << 64, (2, max(1, size // 8)), dtype=np.uint64)
+            a, b = minhash.binned([np.unique(np.r_[both, x]) for x in own])
+            agreed.append((a == b).mean())
+        assert abs(np.mean(agreed) - size / (size + 2 * max(1, size // 8))) < 0.05
+
+
 def test_repeated_passages_equal_brute_force(docs, texts):
     seen, want = set(), {}
     for i, text, *_ in texts:
