@@ -121,3 +121,23 @@ def top_n(
         return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     ranked = capped_positions(df, groups, order, n, pos_col="_pos")
     return ranked.withColumn(rank_col, (F.col("_pos") + 1).cast("bigint")).drop("_pos")
+
+
+def running_totals(df: DataFrame, order: Sequence[Column], totals: dict[str, str]) -> DataFrame:
+    """Adds running sums over all rows in ``order``: ``totals`` maps columns to the names of their sums.
+
+    Rows are range-partitioned by ``order``; each partition adds up its own
+    rows and starts from the sums of the partitions before it, so no task
+    sees more than one partition's rows.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition.
+    sums = placed.groupBy("_part").agg(*[F.sum(c).alias(c) for c in totals])
+    starts = sums.select("_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_start_{c}") for c in totals])
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = placed.join(small_side(starts), "_part").withColumns(
+        {name: F.col(f"_start_{c}") + F.sum(c).over(within) for c, name in totals.items()}
+    )
+    return summed.drop("_part", *[f"_start_{c}" for c in totals])

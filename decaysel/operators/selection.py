@@ -23,6 +23,7 @@ from decaysel.operators.scoring import (
     sentence_scores,
     with_norm_len,
 )
+from decaysel.plans.storage import materialize
 
 FEATURE_COLS = ("src_phrase", "trg_phrase")
 
@@ -54,6 +55,7 @@ def decay_plan(
     keys: Sequence[str] = (),
     groups: Sequence[str] = (),
     pools: Sequence[str] = (),
+    store_matches: bool = False,
 ) -> Plan:
     """All stages of a selection, or of many selections at once.
 
@@ -65,7 +67,8 @@ def decay_plan(
     corpus into separately ranked pools, such as a document language).
     ``n``, ``per_feature_limit`` and ``base`` are constants or column names
     of ``features`` that are constant within a selection;
-    ``per_feature_limit`` defaults to ``n``.
+    ``per_feature_limit`` defaults to ``n``.  ``store_matches`` checkpoints the
+    matches, for callers that read several stages.
     """
     ids, keys, groups, pools = list(ids), list(keys), list(groups), list(pools)
     if not set(pools) <= set(ids):
@@ -82,6 +85,8 @@ def decay_plan(
         settings = features.select(*groups, *keys, *params).distinct()
         # One row per selection.
         matches = matches.join(small_side(settings), groups + keys, "inner")
+    if store_matches:
+        matches = materialize(matches)
     normed = with_norm_len(matches, [], pair_key)
     kept = feature_positions(normed, FEATURE_COLS, groups + keys + pools, ids, limit=limit, tie_break=tie_break)
     carry_params = [c for c in params if c != base]

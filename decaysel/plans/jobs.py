@@ -41,7 +41,7 @@ from decaysel.operators.scoring import (
 from decaysel.operators import greedy, sketches
 from decaysel.operators.joins import bounded_broadcast
 from decaysel.operators.selection import decay_plan, fetch_pairs
-from decaysel.plans import deliveries, incremental, prepare, reports, requests, select
+from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select
 from decaysel.plans.storage import fresh_dir, materialize
 from decaysel.streaming import jobs as streams
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
@@ -303,6 +303,15 @@ def index_phrase_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_index_search(index, feats)
 
 
+def token_index_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Looks up the three-word phrases of a test set in the stored token index, from their rarest word on."""
+    out = fresh_dir(spark, "prepared")
+    prepare.prepare_corpus(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE, out)
+    index_lookup.write_directory(spark, out)
+    phrases = select.testset_phrases(testset_lines(spark, tables_dir), "testsets/medical-01.en", MAX_ORDER)
+    return index_lookup.find_pairs(spark, out, phrases.where("ngram_order = 3"))
+
+
 def feature_hit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feature_hit_counts(_phrases(spark, tables_dir), _matches(spark, tables_dir), ["phrase"])
 
@@ -454,6 +463,20 @@ def selection_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.selection_changes(old, new)
 
 
+def selection_coverage_curve_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How coverage and text volume grow with each pair of the selection of 100,000."""
+    n = 100_000
+    plan = decay_plan(_corpus(spark, tables_dir), _features(spark, tables_dir, "testsets/it-01.en"), n, store_matches=True)
+    return reports.selection_coverage_curve(plan.scores, plan.matches, ["src_phrase", "trg_phrase"], n)
+
+
+def maintain_selection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keeps the standard selection current month by month; returns what each month changes."""
+    feats = materialize(_features(spark, tables_dir))
+    state = fresh_dir(spark, "maintained-selection")
+    return maintained.monthly_updates(spark, state, corpus_lines(spark, tables_dir), feats, SRC_FILE, TRG_FILE, N)
+
+
 def select_for_every_testset_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return select.select_for_every_testset(
         corpus_lines(spark, tables_dir), testset_lines(spark, tables_dir), STEM, (SRC_TAG, TRG_TAG), n=100
@@ -501,9 +524,9 @@ def select_documents_by_language_job(spark: SparkSession, tables_dir: str) -> Da
 
 def select_document_lines_for_benchmark_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     corpus = document_lines_corpus(_documents(spark, tables_dir))
-    plan = decay_plan(corpus, item_features(_benchmark(spark, tables_dir)), 100)
-    doc_of = F.floor(F.col("id") / F.lit(100_000)).cast("bigint")
-    return plan.top.select("rank", "id", doc_of.alias("doc_id"), "size", "k", "score")
+    # Ids of lines are not unique where a document has more lines than its range of ids.
+    plan = decay_plan(corpus, item_features(_benchmark(spark, tables_dir)), 100, ids=["id", "doc_id"])
+    return plan.top.select("rank", "id", "doc_id", "size", "k", "score")
 
 
 def benchmark_ngram_features_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -542,6 +565,10 @@ def resume_selection_requests_job(spark: SparkSession, tables_dir: str) -> DataF
     return requests.resume_requests(spark, *_request_inputs(spark, tables_dir), fresh_dir(spark, "requests"))
 
 
+def selection_request_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_report(*_request_inputs(spark, tables_dir))
+
+
 def run_one_request_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs the earliest valid request on its own."""
     inputs = _request_inputs(spark, tables_dir)

@@ -161,7 +161,9 @@ def prepare_all_corpora(lines: DataFrame, path: str, overwrite: bool = False) ->
     mode = "overwrite" if overwrite else "errorifexists"
     # Rebalancing gathers the rows of a stem and splits stems that are large.
     all_pairs(lines).hint("rebalance", "stem").write.mode(mode).partitionBy("stem").parquet(path)
-    stored = spark.read.parquet(path).select("stem", "id", "src_lang", "trg_lang", "src", "trg", "size")
+    # The schema keeps stems that look like numbers or dates as they are.
+    schema = "stem string, id bigint, src_lang string, trg_lang string, src string, trg string, size bigint"
+    stored = spark.read.schema(schema).parquet(path).select("stem", "id", "src_lang", "trg_lang", "src", "trg", "size")
     lacking = stem_sides(lines).where(F.col("sides") != 2)
     return stored, lacking
 

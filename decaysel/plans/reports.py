@@ -22,6 +22,8 @@ from decaysel.operators.features import (
 )
 from decaysel.operators.joins import bounded_broadcast, small_side
 from decaysel.operators.matching import phrase_orders, side_ngrams
+from decaysel.operators.ranking import all_positions, running_totals
+from decaysel.plans.storage import materialize
 from decaysel.sources.lines import with_stem_and_tag
 
 
@@ -249,6 +251,26 @@ def selection_summary(selection: DataFrame, sizes: DataFrame, features: DataFram
     )
 
 
+def selection_coverage_curve(scores: DataFrame, matches: DataFrame, fcols: Sequence[str], n: int) -> DataFrame:
+    """What each further pair of a selection adds: ``(n, id, new_features, covered, total_size)``.
+
+    ``scores`` has ``id, size, score`` of all candidates; the ``n`` best are
+    the selection.  They count in order of their score rounded to 6 decimals,
+    then id.  A feature is new with the first of them that matches it.
+    """
+    best = all_positions(materialize(scores.select("id", "size", "score")), [], [F.desc("score"), F.asc("id")])
+    chosen = materialize(best.where(F.col("pos") < n).select("id", "size", F.round("score", 6).alias("score")))
+    first = matches.join(chosen.select("id", "score"), "id").groupBy(*fcols).agg(
+        F.min(F.struct((-F.col("score")).alias("order"), "id")).alias("first")
+    )
+    added = first.groupBy(F.col("first.id").alias("id")).agg(F.count(F.lit(1)).alias("new_features"))
+    rows = chosen.join(added, "id", "left").fillna(0, "new_features").withColumn("one", F.lit(1))
+    curve = running_totals(
+        rows, [F.desc("score"), F.asc("id")], {"one": "n", "new_features": "covered", "size": "total_size"}
+    )
+    return curve.select("n", "id", "new_features", "covered", "total_size")
+
+
 def selection_overlap(a: DataFrame, b: DataFrame) -> DataFrame:
     """One row comparing two selections of one corpus by id."""
     ia = a.select("id").distinct().withColumn("_a", F.lit(1))
