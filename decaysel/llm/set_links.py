@@ -26,7 +26,7 @@ from decaysel.llm.words import mix, ngram_hashes, span_hashes, text_bytes, text_
 from decaysel.plans.storage import materialize
 
 # Tables of ids are broadcast up to this count of rows (8 to 24 bytes each), else joined by a shuffle.
-BROADCAST_IDS = 500_000
+BROADCAST_IDS = 2_000_000
 # Documents whose sets are compared in one task, on each side.
 BLOCK_DOCUMENTS = 2_000
 # Bits of a signature, and keys that travel with a document.  These only steer the work.
@@ -34,7 +34,7 @@ SIGNATURE_BITS = 1024
 CARRIED_KEYS = 64
 # Documents of one key that meet in one task, on each side, and pairs looked at together.
 KEY_DOCUMENTS = 4_096
-PAIRS_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 50_000
 # Pairs of each two components in the first pass, and how many times as many in each later one.
 FIRST_PAIRS = 4
 MORE_PAIRS = 32
@@ -228,7 +228,7 @@ def _first_shared(keys: pa.ListArray, a: np.ndarray, b: np.ndarray, key: np.ndar
     """
     chosen = np.zeros(len(a), bool)
     offsets, values = keys.offsets.to_numpy(), keys.values.to_numpy()
-    step = PAIRS_AT_ONCE // CARRIED_KEYS
+    step = PAIRS_AT_ONCE // 8
     for start in range(0, len(a), step):
         some = slice(start, start + step)
         rows = np.stack([a[some], b[some]], axis=1).ravel()

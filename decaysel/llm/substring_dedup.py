@@ -6,8 +6,10 @@ the same name to the same content.  Equal passages therefore contain equal
 high-level symbols in their interior, wherever they stand.  Each window of
 words is filed under the rarest-looking symbol that its own words determine;
 one shuffle brings equal symbols together, where the windows are compared.
-Windows of very frequent symbols are filed under their own hash instead, so
-that no task has to hold all of them.
+Symbols of very many windows are passed over: their windows are filed under
+another of their symbols, if need be one of a higher round, which is longer
+and so rarer.  No task has to hold all windows of a common phrase, and
+neighbouring windows still travel together.
 Of the corpus, only symbols and window fingerprints move, not the text.
 """
 
@@ -24,9 +26,13 @@ from pyspark.sql import functions as F
 from decaysel.llm.words import mix, ngram_hashes, span_hashes, text_bytes, text_slices, word_spans
 
 ROUNDS = 2
+# Rounds for windows whose symbols of the first ones are all frequent.
+MORE_ROUNDS = 5
 # Symbols of more windows than this are frequent, as estimated from one document in so many.
 SYMBOL_WINDOWS = 2_000_000
 SAMPLED = 64
+# Passing over frequent symbols makes others more frequent, so the estimate is made up to this many times.
+ESTIMATES = 4
 _FILED = "symbol bigint, doc_id bigint, start int, length int, windows binary"
 _FAR = 1 << 40
 _FINGERPRINT_BYTES = 6
@@ -90,16 +96,22 @@ def _repeats(docs: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _frequent_symbols(docs: DataFrame, window: int, most: int = SYMBOL_WINDOWS, sampled: int = SAMPLED) -> np.ndarray:
-    """Symbols of more than about ``most`` windows.  They decide where windows are compared, not the result."""
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(sampled)) == 0)
-    filed = sample.mapInArrow(lambda batches: _filed_windows(batches, window), _FILED).where(F.octet_length("windows") > 0)
-    sizes = filed.groupBy("symbol").agg(F.sum("length").alias("n")).where(F.col("n") * sampled > most)
-    return np.array([row.symbol for row in sizes.collect()], np.int64).view(np.uint64)
+def _frequent_symbols(docs: DataFrame, window: int) -> np.ndarray:
+    """Symbols of more than about ``SYMBOL_WINDOWS`` windows.  They decide where windows are compared, not the result."""
+    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(SAMPLED)) == 0)
+    frequent = np.zeros(0, np.uint64)
+    for _ in range(ESTIMATES):
+        filed = sample.mapInArrow(lambda batches, known=frequent: _filed_windows(batches, window, known), _FILED)
+        sizes = filed.where(F.octet_length("windows") > 0).groupBy("symbol").agg(F.sum("length").alias("n"))
+        more = [row.symbol for row in sizes.where(F.col("n") * SAMPLED > SYMBOL_WINDOWS).collect()]
+        if not more:
+            break
+        frequent = np.union1d(frequent, np.array(more, np.int64).view(np.uint64))
+    return frequent
 
 
 def recompress(names: np.ndarray, texts: np.ndarray, rounds: int = ROUNDS):
-    """(symbols, low, high): the names after ``rounds``, in order, and the words that determine each.
+    """(symbols, low, high) after each round: the names in order, and the words that determine each.
 
     ``texts`` numbers the text of each word; symbols never span two texts.
     Wherever the words ``low`` to ``high`` (exclusive) recur, the symbol does.
@@ -126,7 +138,7 @@ def recompress(names: np.ndarray, texts: np.ndarray, rounds: int = ROUNDS):
         high = np.where(pair, high_after, np.where(alone & left, _with_next(high, texts), high))
         names = np.where(pair, mix(names * np.uint64(3) + mix(following)), names)
         names, low, high, texts = names[~second], low[~second], high[~second], texts[~second]
-    return names, low, high
+        yield names, low, high
 
 
 def _with_previous(low: np.ndarray, texts: np.ndarray) -> np.ndarray:
@@ -143,18 +155,24 @@ def _with_next(high: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return out
 
 
-def _window_symbols(names: np.ndarray, texts: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
+def _window_symbols(names: np.ndarray, texts: np.ndarray, hashes: np.ndarray, window: int, frequent: np.ndarray) -> np.ndarray:
     """For each window start, the symbol under which it is filed.
 
-    Of the symbols determined by the window's words it is the one of smallest
-    hash; a window that determines none, as inside a long run, is filed
-    under its own hash.
+    Of the symbols determined by the window's words and not ``frequent`` it
+    is one of the lowest round, and of these the one of smallest hash; a
+    window that determines none, as inside a long run, is filed under its own
+    hash.
     """
-    symbols, low, high = recompress(names, texts)
-    inside = high - low <= window
-    symbols, low, high = symbols[inside], low[inside], high[inside]
+    found = []
+    for done, (symbols, low, high) in enumerate(recompress(names, texts, MORE_ROUNDS if len(frequent) else ROUNDS), 1):
+        if done >= ROUNDS:
+            usable = (high - low <= window) & ~np.isin(symbols, frequent)
+            found.append((symbols[usable], low[usable], high[usable], np.full(usable.sum(), done)))
+    if not found:
+        return hashes
+    symbols, low, high, level = (np.concatenate(x) for x in zip(*found))
     rank = np.empty(len(symbols), np.int64)
-    rank[np.argsort(mix(symbols ^ np.uint64(0x5BD1E995)), kind="stable")] = np.arange(len(symbols))
+    rank[np.lexsort((mix(symbols ^ np.uint64(0x5BD1E995)), level))] = np.arange(len(symbols))
     best = np.full(len(hashes), len(symbols), np.int64)
     for back in range(window):
         start = low - back
@@ -170,10 +188,8 @@ def _runs(new: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, np.diff(np.r_[at, len(new)])
 
 
-def _filed_windows(batches, window: int, frequent: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
-    """Consecutive windows filed under one symbol, as one row with their fingerprints.
-
-    Windows of ``frequent`` symbols are filed under their own hash.
+def _filed_windows(batches, window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Consecutive windows filed under one symbol, none of the ``frequent`` ones, as one row with their fingerprints.
 
     Of windows that repeat within a slice only the first is filed; the others
     are already known to be repeats and pass as rows without fingerprints.
@@ -189,11 +205,9 @@ def _filed_windows(batches, window: int, frequent: np.ndarray | None = None) ->
             if not len(hashes):
                 continue
             texts = np.repeat(np.arange(len(rows)), np.diff(bounds))
-            filed = _window_symbols(names, texts, hashes, window)
+            filed = _window_symbols(names, texts, hashes, window, frequent)
             at = np.flatnonzero(texts[: len(hashes)] == texts[window - 1 :])
             hashes, filed, text = hashes[at], filed[at], texts[at]
-            if frequent is not None and len(frequent):
-                filed = np.where(np.isin(filed, frequent), hashes, filed)
             ids = rows.column("doc_id").to_numpy()[text]
             places = (at - bounds[text]).astype(np.int32)
             _, first, group = np.unique(hashes, return_index=True, return_inverse=True)

@@ -141,18 +141,21 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert got == want
 
 
-def test_windows_of_frequent_symbols_are_spread(spark, monkeypatch):
+def test_windows_of_frequent_symbols_are_filed_under_rarer_ones(spark, monkeypatch):
     # Words that occur once, with one of five common phrases amid them; the last text repeats a passage.
     texts = [" ".join([f"a{i}x{j}" for j in range(20)] + [f"c{i % 5}y{j}" for j in range(8)] + [f"b{i}x{j}" for j in range(20)]) for i in range(200)]
     docs = spark.createDataFrame([*enumerate(texts), (200, "new " + texts[7])], "doc_id bigint, text string").repartition(3)
-    frequent = substring_dedup._frequent_symbols(docs, 20, most=50, sampled=1)
+    monkeypatch.setattr(substring_dedup, "SYMBOL_WINDOWS", 50)
+    monkeypatch.setattr(substring_dedup, "SAMPLED", 1)
+    frequent = substring_dedup._frequent_symbols(docs, 20)
 
-    def largest(*frequent):
-        filed = docs.mapInArrow(lambda batches: substring_dedup._filed_windows(batches, 20, *frequent), substring_dedup._FILED)
-        return filed.groupBy("symbol").agg(F.sum("length").alias("n")).agg(F.max("n")).first()[0]
+    def filed(known):
+        rows = docs.mapInArrow(lambda batches: substring_dedup._filed_windows(batches, 20, known), substring_dedup._FILED)
+        sizes = rows.groupBy("symbol").agg(F.sum("length").alias("windows"), F.count("*").alias("rows"))
+        return sizes.agg(F.max("windows"), F.sum("rows")).first()
 
-    assert largest() > 50 >= largest(frequent)
-    monkeypatch.setattr(substring_dedup, "_frequent_symbols", lambda *_: frequent)
+    (before, rows), (largest, more) = filed(frequent[:0]), filed(frequent)
+    assert len(frequent) and before > 50 >= largest and more < 1.5 * rows
     removed = substring_dedup.remove_repeated_passages(docs, window=20).where("n_removed > 0").collect()
     assert [(r.doc_id, r.n_removed, r.kept_text) for r in removed] == [(200, 48, "new")]
 
