@@ -2,13 +2,14 @@
 
 Each job reads its table as a stream with the declared schema, processes
 micro-batches with ``foreachBatch`` and keeps its results in
-:class:`~decaysel.streaming.state.VersionedTables`.  No watermark is used:
+:class:`~decaysel.streaming.state.AppendedTables`.  No watermark is used:
 late rows and corrections of any age are applied.  The final state after
-the last row equals the corresponding batch job.
+the last row equals the corresponding batch job; without any rows it is an
+empty table.
 
 Within a micro-batch only the lines, pairs and features the batch touches
-are recomputed; deltas (old text out, new text in) keep counts exact when a
-line is corrected.
+are computed and written; changes (old text out, new text in) keep counts
+exact when a line is corrected.
 """
 
 from __future__ import annotations
@@ -24,14 +25,46 @@ from decaysel.operators.corpus import with_pair_size
 from decaysel.operators.features import parse_feature_lines, rejection_reason
 from decaysel.operators.matching import match_phrases
 from decaysel.plans import storage
-from decaysel.plans.deliveries import STATE_COLS, deliveries_state, merge_states
+from decaysel.plans.deliveries import deliveries_state, merged
 from decaysel.plans.reports import token_frequencies
 from decaysel.sources.lines import with_stem_and_tag
-from decaysel.streaming.state import VersionedTables
+from decaysel.streaming.state import AppendedTables, Table
 
 KEY = ["file_path", "line_no"]
 
 
+def _summed(*keys: str, **columns: Callable) -> Callable[[DataFrame], DataFrame]:
+    """Merges rows of equal ``keys`` by an aggregate function for each other column."""
+    return lambda rows: rows.groupBy(*keys).agg(*[f(c).alias(c) for c, f in columns.items()])
+
+
+def _latest_pairs(rows: DataFrame) -> DataFrame:
+    latest = rows.groupBy("id").agg(F.max_by(F.struct("src", "trg", "size", "batch"), "batch").alias("pair"))
+    return latest.select("id", "pair.*")
+
+
+TABLES = {
+    "lines": Table("file_path string, line_no bigint, text string, ingested_at timestamp, seen array<timestamp>", merged),
+    "pairs": Table("id bigint, src string, trg string, size bigint, batch bigint", _latest_pairs),
+    "counts": Table(
+        "lang string, token string, occurrences bigint, lines bigint", _summed("lang", "token", occurrences=F.sum, lines=F.sum)
+    ),
+    "hits": Table("phrase string, hits bigint", _summed("phrase", hits=F.sum)),
+    "selection": Table("rank bigint, id bigint, src string, trg string, score double", lambda rows: rows),
+    "files": Table(
+        "file_path string, rows_delivered bigint, first_ingested timestamp, last_ingested timestamp",
+        _summed("file_path", rows_delivered=F.sum, first_ingested=F.min, last_ingested=F.max),
+    ),
+    "features": Table(
+        "file_path string, src_phrase string, trg_phrase string, first_line bigint",
+        _summed("file_path", "src_phrase", "trg_phrase", first_line=F.min),
+    ),
+    "rejected": Table(
+        "file_path string, line_no bigint, line string, reason string", lambda rows: rows.dropDuplicates(["file_path", "line_no"])
+    ),
+}
+
+
 def stream_source(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """Reads a folder of Parquet files (or one file) as a stream with ``schema``.
 
@@ -58,67 +91,44 @@ def run_to_end(stream: DataFrame, step: Callable[[DataFrame, int], None], checkp
     query.awaitTermination()
 
 
-def merge_lines_step(state: VersionedTables, batch: DataFrame, batch_id: int, name: str = "lines"):
-    """Merges a batch into the current-lines state.
+def merge_lines_step(state: AppendedTables, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    """Adds a batch to the current lines.
 
-    Returns ``(old, new)``: the touched lines before and after the merge
+    Returns ``(old, new)``: the touched lines before and after
     (``old`` lacks lines seen for the first time).
     """
-    incoming = deliveries_state(batch)
-    touched = incoming.select(*KEY).distinct()
-    previous = state.before(name, batch_id)
-    if previous is None:
-        merged = incoming
-        old = None
-    else:
-        old = previous.join(touched, KEY, "left_semi")
-        untouched = previous.join(touched, KEY, "left_anti")
-        merged = untouched.select(*STATE_COLS).unionByName(merge_states(old, incoming).select(*STATE_COLS))
-    stored = state.write(name, batch_id, merged.select(*STATE_COLS))
-    new = stored.join(touched, KEY, "left_semi")
-    return old, new
-
-
-def current_lines_view(state: VersionedTables, name: str = "lines") -> DataFrame:
-    df = state.latest(name)
-    if df is None:
-        raise FileNotFoundError("the stream has not processed any rows yet")
-    return df.select("file_path", "line_no", "text", "ingested_at", F.size("seen").cast("bigint").alias("versions"))
+    added = state.append("lines", batch_id, deliveries_state(batch))
+    before = state.appended("lines", batch_id).join(added.select(*KEY), KEY, "left_semi")
+    return merged(before), merged(before.unionByName(added))
 
 
 def stream_current_lines(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Keeps the current-lines table while ``source`` streams in; returns it."""
-    state = VersionedTables(spark, root)
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        merge_lines_step(state, batch, batch_id)
+        state.append("lines", batch_id, deliveries_state(batch))
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    return current_lines_view(state)
+    return state.current("lines").select(
+        "file_path", "line_no", "text", "ingested_at", F.size("seen").cast("bigint").alias("versions")
+    )
 
 
 def stream_token_counts(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
-    """Per-language token ``occurrences`` and ``lines`` of the current lines, kept by deltas."""
-    state = VersionedTables(spark, root)
+    """Per-language token ``occurrences`` and ``lines`` of the current lines, kept by changes."""
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         old, new = merge_lines_step(state, batch, batch_id)
-        delta = token_frequencies(new.select("file_path", "text"))
-        if old is not None:
-            gone = token_frequencies(old.select("file_path", "text")).select(
-                "lang", "token", (-F.col("occurrences")).alias("occurrences"), (-F.col("lines")).alias("lines")
-            )
-            delta = delta.unionByName(gone)
-        previous = state.before("counts", batch_id)
-        if previous is not None:
-            delta = delta.unionByName(previous)
-        counts = delta.groupBy("lang", "token").agg(
-            F.sum("occurrences").cast("bigint").alias("occurrences"), F.sum("lines").cast("bigint").alias("lines")
-        ).where(F.col("occurrences") != 0)
-        state.write("counts", batch_id, counts)
+        gone = token_frequencies(old.select("file_path", "text")).select(
+            "lang", "token", (-F.col("occurrences")).alias("occurrences"), (-F.col("lines")).alias("lines")
+        )
+        changes = TABLES["counts"].merge(token_frequencies(new.select("file_path", "text")).unionByName(gone))
+        state.append("counts", batch_id, changes.where("occurrences <> 0 or lines <> 0"))
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    return state.latest("counts")
+    return state.current("counts").where("occurrences <> 0")
 
 
 def _pairs_for(lines: DataFrame, src_path: str, trg_path: str) -> DataFrame:
@@ -137,58 +147,44 @@ def _pairs_for(lines: DataFrame, src_path: str, trg_path: str) -> DataFrame:
 
 
 def assemble_pairs_step(
-    state: VersionedTables, batch: DataFrame, batch_id: int, src_path: str, trg_path: str
-) -> tuple[DataFrame | None, DataFrame]:
-    """Merges the batch's rows of the two side files and re-pairs the touched
-    line numbers.  Returns ``(old, new)`` pairs of those line numbers."""
+    state: AppendedTables, batch: DataFrame, batch_id: int, src_path: str, trg_path: str
+) -> tuple[DataFrame, DataFrame]:
+    """Adds the batch's rows of the two side files and pairs the touched
+    line numbers again.  Returns ``(old, new)`` pairs of those line numbers."""
     sides = batch.where(F.col("file_path").isin(src_path, trg_path))
-    _, new_lines = merge_lines_step(state, sides, batch_id)
-    touched = new_lines.select(F.col("line_no").alias("id")).distinct()
-    all_lines = state.latest("lines")
-    fresh = _pairs_for(all_lines.join(touched.withColumnRenamed("id", "line_no"), "line_no", "left_semi"), src_path, trg_path)
-    previous = state.before("pairs", batch_id)
-    if previous is None:
-        pairs = fresh
-        old = None
-    else:
-        old = previous.join(touched, "id", "left_semi")
-        pairs = previous.join(touched, "id", "left_anti").unionByName(fresh)
-    stored = state.write("pairs", batch_id, pairs)
-    return old, stored.join(touched, "id", "left_semi")
+    added = state.append("lines", batch_id, deliveries_state(sides))
+    touched = added.select("line_no").distinct()
+    lines = merged(state.appended("lines", batch_id + 1).join(touched, "line_no", "left_semi"))
+    new = state.append("pairs", batch_id, _pairs_for(lines, src_path, trg_path).withColumn("batch", F.lit(batch_id)))
+    old = state.appended("pairs", batch_id).join(touched.withColumnRenamed("line_no", "id"), "id", "left_semi")
+    return _latest_pairs(old).drop("batch"), new.drop("batch")
 
 
 def stream_pairs(spark: SparkSession, source: DataFrame, root: str, src_path: str, trg_path: str) -> DataFrame:
     """Pairs formed as soon as both sides of a line have arrived; corrections replace a side."""
-    state = VersionedTables(spark, root)
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         assemble_pairs_step(state, batch, batch_id, src_path, trg_path)
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    return state.latest("pairs")
+    return state.current("pairs").drop("batch")
 
 
 def stream_hit_counts(
     spark: SparkSession, source: DataFrame, root: str, src_path: str, trg_path: str, phrases: DataFrame
 ) -> DataFrame:
-    """Pairs matched per feature (``phrase, ngram_order``), kept by per-pair deltas."""
-    state = VersionedTables(spark, root)
+    """Pairs matched per feature (``phrase, ngram_order``), kept by per-pair changes."""
+    state = AppendedTables(spark, root, TABLES)
     feats = phrases.select("phrase", "ngram_order")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         old, new = assemble_pairs_step(state, batch, batch_id, src_path, trg_path)
-        delta = match_phrases(new, feats).groupBy("phrase").agg(F.count(F.lit(1)).alias("hits"))
-        if old is not None:
-            gone = match_phrases(old, feats).groupBy("phrase").agg((-F.count(F.lit(1))).alias("hits"))
-            delta = delta.unionByName(gone)
-        previous = state.before("hits", batch_id)
-        if previous is not None:
-            delta = delta.unionByName(previous)
-        state.write("hits", batch_id, delta.groupBy("phrase").agg(F.sum("hits").cast("bigint").alias("hits")))
+        found, gone = (match_phrases(pairs, feats).select("phrase", F.lit(n).alias("hits")) for pairs, n in ((new, 1), (old, -1)))
+        state.append("hits", batch_id, TABLES["hits"].merge(found.unionByName(gone)).where("hits <> 0"))
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    hits = state.latest("hits")
-    return feats.join(hits, "phrase", "left").select(
+    return feats.join(state.current("hits"), "phrase", "left").select(
         "phrase", "ngram_order", F.coalesce("hits", F.lit(0)).cast("bigint").alias("hits")
     )
 
@@ -202,45 +198,37 @@ def stream_selection(
     select: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """Refreshes a selection after every micro-batch; each refresh is published
-    as the batch's version of ``selection`` (complete or invisible)."""
-    state = VersionedTables(spark, root)
+    in full (complete or invisible)."""
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         assemble_pairs_step(state, batch, batch_id, src_path, trg_path)
-        state.write("selection", batch_id, select(state.latest("pairs")))
+        state.append("selection", batch_id, select(state.current("pairs", batch_id + 1).drop("batch")))
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    return state.latest("selection")
+    return state.newest("selection")
 
 
 def stream_stems(spark: SparkSession, source: DataFrame, root: str) -> DataFrame:
     """Corpus stems with line counts and delivery span, kept as lines arrive."""
-    state = VersionedTables(spark, root)
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        merge_lines_step(state, batch, batch_id)
+        state.append("lines", batch_id, deliveries_state(batch))
         delivered = batch.groupBy("file_path").agg(
             F.count(F.lit(1)).alias("rows_delivered"),
             F.min("ingested_at").alias("first_ingested"),
             F.max("ingested_at").alias("last_ingested"),
         )
-        previous = state.before("files", batch_id)
-        if previous is not None:
-            delivered = delivered.unionByName(previous)
-        files = delivered.groupBy("file_path").agg(
-            F.sum("rows_delivered").cast("bigint").alias("rows_delivered"),
-            F.min("first_ingested").alias("first_ingested"),
-            F.max("last_ingested").alias("last_ingested"),
-        )
-        state.write("files", batch_id, files)
+        state.append("files", batch_id, delivered)
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    lines = state.latest("lines").groupBy("file_path").agg(
+    lines = state.appended("lines").select(*KEY).distinct().groupBy("file_path").agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"),
         F.min("line_no").alias("first_line"),
         F.max("line_no").alias("last_line"),
     )
-    files = state.latest("files").join(lines, "file_path")
+    files = state.current("files").join(lines, "file_path")
     out = with_stem_and_tag(files).select(
         "stem", "tag", "lines", "first_line", "last_line", "first_ingested", "last_ingested", "rows_delivered"
     )
@@ -252,26 +240,14 @@ def stream_feature_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """Distinct features of every feature file with their first line, and the
     quarantined lines with reasons, kept as lines arrive."""
-    state = VersionedTables(spark, root)
+    state = AppendedTables(spark, root, TABLES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_feature_lines(batch).withColumn("reason", rejection_reason(stop))
-        feats = parsed.where(F.col("reason").isNull()).groupBy("file_path", "src_phrase", "trg_phrase").agg(
-            F.min("line_no").alias("first_line")
-        )
-        previous = state.before("features", batch_id)
-        if previous is not None:
-            feats = feats.unionByName(previous)
-        state.write(
-            "features",
-            batch_id,
-            feats.groupBy("file_path", "src_phrase", "trg_phrase").agg(F.min("first_line").alias("first_line")),
-        )
-        rejected = parsed.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
-        previous = state.before("rejected", batch_id)
-        if previous is not None:
-            rejected = rejected.unionByName(previous)
-        state.write("rejected", batch_id, rejected.dropDuplicates(["file_path", "line_no"]))
+        features = parsed.where(F.col("reason").isNull()).withColumnRenamed("line_no", "first_line")
+        state.append("features", batch_id, TABLES["features"].merge(features))
+        rejected = parsed.where(F.col("reason").isNotNull())
+        state.append("rejected", batch_id, TABLES["rejected"].merge(rejected))
 
     run_to_end(source, step, f"{root}/_checkpoint")
-    return state.latest("features"), state.latest("rejected")
+    return state.current("features"), state.current("rejected")

@@ -11,6 +11,7 @@ from decaysel.plans import jobs
 from decaysel.plans.reports import token_frequencies
 from decaysel.sources.lines import CORPUS_LINES_SCHEMA, current_lines
 from decaysel.streaming import jobs as streams
+from decaysel.streaming import state
 
 from compare import normalize
 
@@ -58,3 +59,29 @@ def test_pairs_stream_in_batches_equals_batch_pairs(spark, tables, scratch):
     got = streams.stream_pairs(spark, source, os.path.join(scratch, "state"), jobs.SRC_FILE, jobs.TRG_FILE)
     want = jobs.select.oriented_corpus(lines, jobs.STEM, jobs.SRC_TAG, jobs.TRG_TAG)
     assert normalize(got.collect()) == normalize(want.collect())
+
+
+def test_batches_write_what_they_bring_and_compaction_changes_nothing(spark, tables, scratch, monkeypatch):
+    lines, paths = _split_deliveries(spark, tables, os.path.join(scratch, "all"), parts=3)
+    monkeypatch.setattr(state, "COMPACT_AFTER", 2)
+    kept = state.AppendedTables(spark, os.path.join(scratch, "state"), streams.TABLES)
+    for batch_id, path in enumerate(paths):
+        batch = spark.read.parquet(path)
+        # The second batch is replayed, as after a failure.
+        for _ in range(2 if batch_id == 1 else 1):
+            streams.assemble_pairs_step(kept, batch, batch_id, jobs.SRC_FILE, jobs.TRG_FILE)
+    small = lines.where(F.col("file_path") == jobs.SRC_FILE).limit(3)
+    streams.assemble_pairs_step(kept, small, 3, jobs.SRC_FILE, jobs.TRG_FILE)
+    assert os.path.exists(os.path.join(scratch, "state", "lines", "b000000000002-all"))
+    assert spark.read.parquet(os.path.join(scratch, "state", "pairs", "b000000000003")).count() <= 3
+    want = jobs.select.oriented_corpus(lines, jobs.STEM, jobs.SRC_TAG, jobs.TRG_TAG)
+    assert normalize(kept.current("pairs").drop("batch").collect()) == normalize(want.collect())
+
+
+def test_a_stream_without_rows_gives_empty_tables(spark, scratch):
+    feed = os.path.join(scratch, "feed")
+    os.makedirs(feed)
+    source = lambda: streams.stream_source(spark, feed, CORPUS_LINES_SCHEMA)
+    assert streams.stream_current_lines(spark, source(), os.path.join(scratch, "a")).count() == 0
+    assert streams.stream_pairs(spark, source(), os.path.join(scratch, "b"), "x.en", "x.es").count() == 0
+    assert streams.stream_stems(spark, source(), os.path.join(scratch, "c")).count() == 0
