@@ -5,17 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from decaysel.operators.ranking import capped_positions
+
 
 def sample_per_label(labelled: DataFrame, label: str, rows: int) -> DataFrame:
     """Up to about ``rows`` rows of (doc_id, ``label``), as many of each label where there are enough.
 
-    Rows without an id or a label are left out and repeated ids count once.
-    The labels must be few: they are listed on the driver.
+    Every label has one row at least, however many there are.  Rows without
+    an id or a label are left out and repeated ids count once.
     """
     labelled = labelled.select("doc_id", label).dropna().dropDuplicates(["doc_id"])
-    kinds = [r[0] for r in labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(1000).collect()]
-    drawn = labelled.limit(0)
-    for kind in kinds:
-        some = labelled.where(F.col(label) == F.lit(kind)).orderBy(F.xxhash64("doc_id"), "doc_id")
-        drawn = drawn.unionByName(some.limit(max(1, rows // len(kinds))))
-    return drawn
+    kinds = labelled.agg(F.count_distinct(label)).first()[0]
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    return capped_positions(labelled, [label], order, max(1, rows // max(1, kinds))).select("doc_id", label)

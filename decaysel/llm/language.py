@@ -43,6 +43,8 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(index of the likeliest language, its calibrated probability) of each text."""
+        if not self.languages:
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts))
         data, offsets = text_bytes(texts)
         total, count = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         text = np.repeat(np.arange(len(texts)), np.diff(offsets))
@@ -91,7 +93,7 @@ def fit_language(
     """Learns the languages named in ``lang_col`` from at most about ``rows`` documents, as many of each.
 
     Only n-gram profiles of these documents reach the driver.  Rows without
-    a language or text are left out; without any, an error is raised.
+    a language or text are left out; without any, every text is ``und``.
     """
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
@@ -109,7 +111,7 @@ def fit_language(
     sample = texts.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").where("text is not null")
     table = sample.mapInArrow(profiled, "lang string, profile binary").toArrow()
     if not len(table):
-        raise ValueError("no text with a known language to learn from")
+        return LanguageModel((), np.zeros((BUCKETS, 0)), np.zeros(0), 1.0, 1.0)
     lang = np.array(table["lang"].to_pylist())
     x = np.frombuffer(b"".join(table["profile"].to_pylist()), np.float16).reshape(-1, BUCKETS).astype(np.float32)
     order = np.lexsort((x @ np.arange(BUCKETS, dtype=np.float32), lang))
@@ -162,7 +164,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
     """
 
     def predicted(batches) -> Iterator[pa.RecordBatch]:
-        names = np.array(model.languages, object)
+        names = np.array(model.languages or ("und",), object)
         for batch in batches:
             for rows in text_slices(batch, "text", 1_000_000):
                 best, chance = model.predict(rows.column("text"))

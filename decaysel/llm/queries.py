@@ -25,14 +25,16 @@ def pack_documents(spark: SparkSession, tables: str, tokenizers: str | None = No
     """Places all documents in training sequences of 4096 tokens; ids as their checksum."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     pieces = packing.token_pieces(_table(spark, tables, "documents"), path, end_id=2)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    packed = packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document, learned from two of three folds of them."""
     docs = _table(spark, tables, "documents")
     model = language.fit_language(docs.where(_fold(3) != 1))
-    return language.identify_language(docs, model).withColumn("held_out", _fold(3) == 1)
+    found = language.identify_language(docs, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "doubtful")
 
 
 def similar_documents(spark: SparkSession, tables: str) -> DataFrame:

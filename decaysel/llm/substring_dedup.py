@@ -66,12 +66,15 @@ def cut_repeated_passages(docs: DataFrame, window: int) -> DataFrame:
     nothing is left are dropped.  A column ``n_chars`` is set to the new length.
     """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-    repeats, names = _repeats(texts, window), docs.columns
+    names, own = docs.columns, "repeats"
+    while own in map(str.lower, names):
+        own += "_"
+    repeats = _repeats(texts, window).withColumnRenamed("repeats", own)
 
     def cut(batches):
         for batch in batches:
             for rows in text_slices(batch, "text"):
-                found = _cut(rows, window)
+                found = _cut(rows.select(["doc_id", "text", own]).rename_columns(["doc_id", "text", "repeats"]), window)
                 changed = pc.greater(found.column("n_removed"), 0)
                 text = pc.if_else(changed, found.column("kept_text"), rows.column("text").cast(pa.string()))
                 columns = {name: rows.column(name) for name in names} | {"text": text}
@@ -80,7 +83,7 @@ def cut_repeated_passages(docs: DataFrame, window: int) -> DataFrame:
                 gone = pc.and_(changed, pc.equal(pc.binary_length(text), 0))
                 yield pa.RecordBatch.from_pydict(columns).filter(pc.invert(gone))
 
-    return docs.join(repeats, "doc_id", "left").select(*names, "repeats").mapInArrow(cut, docs.schema)
+    return docs.join(repeats, "doc_id", "left").select(*names, own).mapInArrow(cut, docs.schema)
 
 
 def _repeats(docs: DataFrame, window: int) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from decaysel.llm import decontamination, fingerprints, html_text, language, minhash, ngram_join, packing, quality
 from decaysel.llm import set_links, sharding, substring_dedup, token_files
+from decaysel.llm.classifier_data import sample_per_label
 from decaysel.llm.tokens import encode
 
 SCHEMA = "doc_id bigint, text string, lang string, symbol string"
@@ -261,6 +262,20 @@ def test_fingerprints_follow_content(docs, texts):
     assert got.where("like between 0 and 1").count() == len(texts)
 
 
+def test_every_label_is_drawn_however_many_there_are(spark):
+    rows = spark.range(6000).selectExpr("id doc_id", "concat('l', id % 1500) lang", "1 extra")
+    drawn = sample_per_label(rows.unionByName(rows.limit(10)), "lang", 3000).toPandas()
+    assert drawn["lang"].value_counts().tolist() == [2] * 1500
+    assert sample_per_label(rows.limit(0), "lang", 10).count() == 0
+
+
+def test_without_known_languages_every_text_is_undetermined(spark):
+    docs = spark.createDataFrame([(1, "some text", None), (2, None, "en")], "doc_id bigint, text string, lang string")
+    for known in (docs, docs.limit(0)):
+        got = language.identify_language(docs, language.fit_language(known)).collect()
+        assert [(r.lang_pred, r.score) for r in got] == [("und", 0.0)] * 2
+
+
 def test_classifiers_learn_what_the_labels_mark(spark):
     draw = np.random.default_rng(1)
     tongues = {"aa": ["ba", "bo", "bi"], "zz": ["xel", "xul", "qom"]}
@@ -328,6 +343,15 @@ def test_boilerplate_is_counted_over_all_pages_of_a_host(spark):
     assert {r.page_id: r.text for r in got.collect()} == {i: f"Story {i}" for i in range(60)}
 
 
+def test_a_paragraph_on_few_pages_of_a_large_host_stays(spark):
+    # Pages made up for the test: a quotation is on 15 of 300 pages, a notice on 60.
+    quoted, notice = "<p>To be or not to be that is the question here", "<p>This section is written by guests and not by us"
+    pages = [(i, "http://a.example/", f"<p>Story {i}" + quoted * (i % 20 == 0) + notice * (i % 5 == 1)) for i in range(300)]
+    got = html_text.main_text(spark.createDataFrame(pages, "page_id bigint, url string, html string"), group_pages=50)
+    want = {i: f"Story {i}" + f"\n\n{quoted[3:]}" * (i % 20 == 0) for i in range(300)}
+    assert {r.page_id: r.text for r in got.collect()} == want
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert ngram_join.near_duplicate_groups(none).isEmpty()
