@@ -38,10 +38,10 @@ from decaysel.operators.scoring import (
     with_exponent,
     with_norm_len,
 )
-from decaysel.operators import greedy, sketches
+from decaysel.operators import greedy, sketches, translation
 from decaysel.operators.joins import bounded_broadcast
 from decaysel.operators.selection import decay_plan, fetch_pairs
-from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select
+from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select, vocabulary
 from decaysel.plans.storage import fresh_dir, materialize
 from decaysel.streaming import jobs as streams
 from decaysel.sources.documents import document_lines_corpus, documents_corpus, item_features, item_ngrams
@@ -157,7 +157,9 @@ def orient_corpus_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = pair_side_files(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE)
     stored = fresh_dir(spark, "token-index")
-    token_index(pairs).repartitionByRange("token").sortWithinPartitions("token").write.parquet(stored)
+    # A common token spreads over several files.
+    order = ["token", "side", "id", "pos"]
+    token_index(pairs).repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(stored)
     return spark.read.parquet(stored)
 
 
@@ -666,3 +668,41 @@ def select_from_prepared_corpus_job(spark: SparkSession, tables_dir: str) -> Dat
     out = fresh_dir(spark, "prepared")
     stored = prepare.prepare_corpus(corpus_lines(spark, tables_dir), SRC_FILE, TRG_FILE, out)
     return select.select_pairs(stored.select(*prepare.PAIR_COLS), _features(spark, tables_dir), N)
+
+
+# --- between the two languages ----------------------------------------------
+
+
+def vocabulary_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adds the deliveries month by month, then reads the growth from the stored sketches."""
+    path = fresh_dir(spark, "vocabulary")
+    lines = corpus_lines(spark, tables_dir).withColumn("month", vocabulary.utc_month("ingested_at"))
+    for (month,) in sorted(lines.select("month").distinct().collect()):
+        vocabulary.add_month(spark, path, lines.where(F.col("month") == month), month)
+    return vocabulary.vocabulary_growth(spark, path)
+
+
+def phrase_table_support_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts the pairs behind every en-es phrase-table entry; supported entries are written as a feature file."""
+    tables = phrase_lines(spark, tables_dir).where(F.col("file_path").endswith(".en-es"))
+    entries = feature_file_features(tables).where(F.col("trg_phrase") != "")
+    corpus = materialize(prepare.pool_pairs(corpus_lines(spark, tables_dir), "en", "es"))
+    support = materialize(translation.phrase_pair_support(corpus, entries, ["stem", "id"]))
+    write_phrase_pairs(support.where("both_pairs > 0"), fresh_dir(spark, "supported-phrases"))
+    return support
+
+
+def learn_translation_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learns word translations from crawl/bulk and writes them as a feature file."""
+    learned = materialize(translation.word_translations(_corpus(spark, tables_dir)))
+    write_phrase_pairs(learned, fresh_dir(spark, "learned-pairs"))
+    return learned
+
+
+def translation_memory_matches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five stored pairs most like each line of a test set, over all en-es corpora."""
+    lines = testset_file(testset_lines(spark, tables_dir), "testsets/it-01.en")
+    corpus = materialize(prepare.pool_pairs(corpus_lines(spark, tables_dir), "en", "es"))
+    best = materialize(translation.similar_sentences(lines, corpus, ids=["stem", "id"]))
+    found = fetch_pairs(best, corpus, ["stem", "id"], max_rows=best.count())
+    return found.select("line_no", "rank", "stem", "id", "similarity", "src", "trg")
