@@ -39,7 +39,7 @@ from decaysel.operators.scoring import (
     with_norm_len,
 )
 from decaysel.operators import greedy, sketches, translation
-from decaysel.operators.joins import bounded_broadcast
+from decaysel.operators.joins import bounded_broadcast, spread
 from decaysel.operators.selection import decay_plan, fetch_pairs
 from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select, vocabulary
 from decaysel.plans.storage import fresh_dir, materialize
@@ -703,6 +703,6 @@ def translation_memory_matches_job(spark: SparkSession, tables_dir: str) -> Data
     """The five stored pairs most like each line of a test set, over all en-es corpora."""
     lines = testset_file(testset_lines(spark, tables_dir), "testsets/it-01.en")
     corpus = materialize(prepare.pool_pairs(corpus_lines(spark, tables_dir), "en", "es"))
-    best = materialize(translation.similar_sentences(lines, corpus, ids=["stem", "id"]))
+    best = materialize(translation.similar_sentences(lines, spread(corpus), ids=["stem", "id"]))
     found = fetch_pairs(best, corpus, ["stem", "id"], max_rows=best.count())
     return found.select("line_no", "rank", "stem", "id", "similarity", "src", "trg")
