@@ -291,6 +291,28 @@ def test_classifiers_learn_what_the_labels_mark(spark):
     assert set(range(120)) <= set(kept) and not set(range(200, 230)) & set(kept)
 
 
+def test_every_labelled_document_counts_for_quality(spark):
+    # Texts made up for the test: one good word more moves a text up, and each label moves the threshold.
+    texts = [(i, "### " * (40 - i % 40) + "word " * (i % 40 + 1)) for i in range(24_000)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 40 >= 30).cast("int").alias("quality"))
+    scores = quality.score_quality(docs.limit(40), quality.fit_quality(docs, labels)).orderBy("doc_id").collect()
+    assert [r.keep for r in scores] == [i >= 30 for i in range(40)]
+    seen = spark.sparkContext.accumulator(0)
+    whole = quality.text_measures
+
+    def counted(texts):
+        seen.add(len(texts))
+        return whole(texts)
+
+    quality.text_measures = counted
+    try:
+        quality.fit_quality(docs, labels)
+    finally:
+        quality.text_measures = whole
+    assert seen.value >= 24_000
+
+
 def test_page_text(spark):
     # Pages made up for the test; the first host marks no article.
     menu = "<div>Home News Sport Weather Video Radio More Search About us</div>"
