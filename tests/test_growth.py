@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from decaysel.operators.joins import text_tasks
-from decaysel.operators.matching import match_phrase_pairs, match_source_phrases
+from decaysel.operators.matching import match_phrase_pairs, match_source_phrases, token_index_search
 from decaysel.operators.ranking import within_cutoff
 from decaysel.operators.scoring import feature_positions
 
@@ -44,3 +44,15 @@ def test_targets_are_looked_up_among_those_of_the_pair(spark):
     found = match_phrase_pairs(corpus, spark.createDataFrame(feats, "src_phrase string, trg_phrase string"))
     got = {tuple(r) for r in found.select("src_phrase", "trg_phrase", "id").collect()}
     assert got == {("a", "x", 1), ("a", "", 1), ("a", "", 2), ("a", "", None), ("a", "", 3), ("b", "x y", 1), ("b b", "z", 3)}
+
+
+def test_index_search_starts_from_the_rarest_token(spark):
+    texts = [(i, "the " * 50 + ("rare the rare the" if i % 10 == 0 else "")) for i in range(100)]
+    words = [("src", i, pos, word) for i, text in texts for pos, word in enumerate(text.split())]
+    words += [("trg", 10, 0, "le"), ("trg", 20, 0, "le"), ("trg", 20, 1, "rare")]
+    index = spark.createDataFrame(words, "side string, id bigint, pos bigint, token string")
+    feats = [("the rare the", ""), ("rare", "le rare"), ("the the", "le"), ("the missing", ""), ("the rare", "none")]
+    found = token_index_search(index, spark.createDataFrame(feats, "src_phrase string, trg_phrase string"))
+    want = {("the rare the", "", i, 2) for i in range(0, 100, 10)} | {("rare", "le rare", 20, 2)}
+    want |= {("the the", "le", i, 49) for i in (10, 20)}
+    assert {tuple(r) for r in found.collect()} == want
