@@ -39,7 +39,7 @@ from decaysel.operators.scoring import (
     with_norm_len,
 )
 from decaysel.operators import greedy, sketches, translation
-from decaysel.operators.joins import bounded_broadcast, spread
+from decaysel.operators.joins import bounded_broadcast, spread, text_tasks
 from decaysel.operators.selection import decay_plan, fetch_pairs
 from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select, vocabulary
 from decaysel.plans.storage import fresh_dir, materialize
@@ -98,9 +98,15 @@ def _phrases(spark: SparkSession, tables_dir: str, path: str = TESTSET) -> DataF
     return grams.where(~F.col("phrase").isin(*DEFAULT_STOP_PHRASES)).select("phrase", "ngram_order")
 
 
-def _matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _matches(spark: SparkSession, tables_dir: str, tasks: int | None = None) -> DataFrame:
     phrases = _phrases(spark, tables_dir)
-    return match_phrases(_corpus(spark, tables_dir), phrases)
+    return match_phrases(_corpus(spark, tables_dir), phrases, tasks=tasks)
+
+
+def _capped_matches(spark: SparkSession, tables_dir: str, limit: int) -> DataFrame:
+    """The first ``limit`` matches of each phrase with their place."""
+    tasks = text_tasks(_corpus(spark, tables_dir), ["src"])
+    return feature_positions(with_norm_len(_matches(spark, tables_dir, tasks)), ["phrase"], limit=limit, tasks=tasks)
 
 
 # --- preparation -----------------------------------------------------------
@@ -343,19 +349,16 @@ def feature_positions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_per_feature_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    normed = with_norm_len(_matches(spark, tables_dir))
-    return feature_positions(normed, ["phrase"], limit=100).select("phrase", "id", "norm_len", "pos")
+    return _capped_matches(spark, tables_dir, 100).select("phrase", "id", "norm_len", "pos")
 
 
 def decay_exponents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    normed = with_norm_len(_matches(spark, tables_dir))
-    kept = feature_positions(normed, ["phrase"], limit=N)
+    kept = _capped_matches(spark, tables_dir, N)
     return with_exponent(kept, BASE).select("phrase", "id", "pos", "exponent")
 
 
 def all_pair_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    normed = with_norm_len(_matches(spark, tables_dir))
-    kept = feature_positions(normed, ["phrase"], limit=N)
+    kept = _capped_matches(spark, tables_dir, N)
     return sentence_scores(kept, base=BASE).select("id", "k", "norm_len", "score")
 
 

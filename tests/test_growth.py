@@ -29,6 +29,15 @@ def test_ranking_with_limits_per_group_drops_rows_before_the_shuffle(spark):
     assert {tuple(r) for r in ranked.collect()} == want
 
 
+def test_more_matches_are_ranked_in_more_tasks(spark):
+    df = spark.range(40_000).selectExpr("id", "id % 7 AS word", "1.0 + id % 900 AS norm_len").repartition(50, "id")
+    ranked = feature_positions(df, ["word"], limit=3, tasks=800)
+    assert ranked.rdd.getNumPartitions() == 100
+    want = [sorted((1.0 + i % 900, i) for i in range(word, 40_000, 7))[:3] for word in range(7)]
+    got = {(r.word, r.pos): r.id for r in ranked.collect()}
+    assert got == {(word, pos): i for word, best in enumerate(want) for pos, (_, i) in enumerate(best)}
+
+
 def test_texts_are_dealt_by_their_size_before_matching(spark):
     texts = spark.range(3000).select("id", F.expr("repeat('some words of text ', 300)").alias("src"), F.lit(1).alias("size"))
     assert text_tasks(texts, ["src"]) == pytest.approx(3000 * 5700 / 2**20, abs=1)
