@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 import zlib
 from itertools import combinations
@@ -343,6 +344,23 @@ def test_classes_do_not_hide_the_article_of_a_page(page):
     assert html_text.blocks_of(page) == (["Text"], True)
 
 
+def test_suffixes_are_sorted_and_know_what_they_share():
+    # Made-up blocks of few words, so that many passages repeat; some blocks are equal.
+    draw = random.Random(7)
+    blocks = [[draw.randrange(3) for _ in range(draw.randint(1, 40))] for _ in range(60)]
+    blocks += blocks[:9] + [[1] * 50, [1] * 37]
+    suffixes = [block[i:] for block in blocks for i in range(len(block))]
+    places, shared = html_text.suffix_array(np.array([s[0] for s in suffixes]), np.array([len(s) for s in suffixes]))
+    ordered = [suffixes[i] for i in places]
+    assert sorted(places) == list(range(len(suffixes))) and ordered == sorted(suffixes)
+    common = lambda a, b: next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    assert list(shared) == [0] + [common(a, b) for a, b in zip(ordered, ordered[1:])]
+    pages = [[" ".join(map(str, block)) for block in blocks[i : i + 3]] for i in range(0, len(blocks), 3)]
+    found = html_text.phrases_of(pages)
+    want = found[found["tokens"] > 0].groupby("phrase")["page"].nunique()
+    assert html_text.pages_with_phrases(pages).to_dict() == want.to_dict()
+
+
 def test_copied_pages_and_quotations_keep_their_text(spark):
     # Pages made up for the test.
     menu = "<div>Home News Sport Weather Video Radio More Search About us</div><p>Log in</p>"
