@@ -3,13 +3,16 @@ vocabulary growth, against plain Python on made-up rows."""
 
 from __future__ import annotations
 
+import os
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from decaysel.operators import translation
+from decaysel.operators import translation, word_shares
 from decaysel.operators.features import feature_file_features
 from decaysel.plans import vocabulary
 from decaysel.sources.files import read_text_in_order, write_phrase_pairs
@@ -54,6 +57,28 @@ def test_word_translations_equal_model_one(spark, scratch):
     assert translation.word_translations(_frame(spark, [])).count() == 0
 
 
+def test_words_that_occur_together_are_not_stored(spark):
+    """Two long made-up pairs with a million pairs of words each."""
+    rows = [(i, " ".join(f"s{i}{n}" for n in range(1000)), " ".join(f"t{i}{n}" for n in range(1000))) for i in (1, 2)]
+    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+    stored = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    before = stored()
+    assert translation.word_translations(_frame(spark, rows), rounds=2).count() == 0
+    assert 0 < stored() - before < 10_000_000
+
+
+def test_shares_are_equal_when_read_again_from_a_file(monkeypatch):
+    draw = np.random.default_rng(7)
+    lists = lambda high: pa.array([np.sort(draw.integers(0, high, draw.integers(1, 12))) for _ in range(300)], pa.list_(pa.int32()))
+    batches = [pa.RecordBatch.from_arrays([lists(40), lists(30)], ["src", "trg"]) for _ in range(3)]
+    totals = [draw.uniform(1, 9, 40), draw.uniform(1, 9, 40)]
+    whole = list(word_shares.source_totals(batches, totals))[0].to_pydict()
+    monkeypatch.setattr(word_shares, "KEPT_BYTES", 1000)
+    monkeypatch.setattr(word_shares, "PAIRS_AT_ONCE", 50)
+    again = list(word_shares.source_totals(batches, totals))[0].to_pydict()
+    assert again["x"] == whole["x"] and again["total"] == pytest.approx(whole["total"])
+
+
 def _holds(text, phrase) -> bool:
     return f" {phrase} " in f" {' '.join((text or '').split())} "
 
