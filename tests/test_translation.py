@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from decaysel.operators import translation, word_shares
+from decaysel.operators import shared_tokens, translation, word_shares
 from decaysel.operators.features import feature_file_features
 from decaysel.plans import vocabulary
 from decaysel.sources.files import read_text_in_order, write_phrase_pairs
@@ -122,6 +122,27 @@ def test_similar_sentences_equal_a_full_comparison(spark, least):
     assert translation.similar_sentences(asked.limit(0), _frame(spark, rows)).count() == 0
 
 
+def test_texts_that_share_only_common_tokens_are_not_compared():
+    lines = [(n, f"the of a word{n} name{n} place{n} thing{n} year{n}".split()) for n in range(50)]
+    uses = {"the": 50, "of": 50, "a": 50}
+    rows = []
+    for n, words in lines:
+        for upto, token in enumerate(sorted(words, key=lambda w: (-uses.get(w, 1), w)), 1):
+            rows.append({"line_no": n, "token": token, "length": 8, "times": 1, "upto": upto})
+    sought = shared_tokens.sought_tokens(pa.Table.from_pylist(rows), "line_no", 0.5)
+    texts = pa.RecordBatch.from_pydict({"id": [n for n, _ in lines], "c": [words for _, words in lines]})
+    near = pa.Table.from_batches(shared_tokens.texts_with_enough([texts], sought, "line_no", 0.5))
+    assert near["line_no"].to_pylist() == near["id"].to_pylist() == list(range(50))
+
+
+def test_sentences_are_found_in_several_blocks(spark, monkeypatch):
+    rows = _pairs(6, 60, 15)
+    asked = spark.createDataFrame([(i, s) for i, s, _ in rows], "line_no bigint, text string")
+    whole = sorted(map(tuple, translation.similar_sentences(asked, _frame(spark, rows)).collect()))
+    monkeypatch.setattr(translation, "SENTENCES_AT_ONCE", 30)
+    assert sorted(map(tuple, translation.similar_sentences(asked, _frame(spark, rows)).collect())) == whole
+
+
 def test_vocabulary_grows_by_month_without_the_old_lines(spark, scratch):
     draw = random.Random(5)
     months = {
