@@ -40,7 +40,7 @@ from decaysel.operators.scoring import (
 )
 from decaysel.operators import greedy, sketches, translation
 from decaysel.operators.joins import bounded_broadcast, spread, text_tasks
-from decaysel.operators.selection import decay_plan, fetch_pairs
+from decaysel.operators.selection import decay_plan, fetch_pairs, some_pairs
 from decaysel.plans import deliveries, incremental, index_lookup, maintained, prepare, reports, requests, select, vocabulary
 from decaysel.plans.storage import fresh_dir, materialize
 from decaysel.streaming import jobs as streams
@@ -105,8 +105,13 @@ def _matches(spark: SparkSession, tables_dir: str, tasks: int | None = None) ->
 
 def _capped_matches(spark: SparkSession, tables_dir: str, limit: int) -> DataFrame:
     """The first ``limit`` matches of each phrase with their place."""
-    tasks = text_tasks(_corpus(spark, tables_dir), ["src"])
-    return feature_positions(with_norm_len(_matches(spark, tables_dir, tasks)), ["phrase"], limit=limit, tasks=tasks)
+    corpus = _corpus(spark, tables_dir)
+    tasks = text_tasks(corpus, ["src"])
+    part = None
+    if tasks > spark.sparkContext.defaultParallelism:
+        part = with_norm_len(match_phrases(some_pairs(corpus, ["id"]), _phrases(spark, tables_dir)))
+    normed = with_norm_len(_matches(spark, tables_dir, tasks))
+    return feature_positions(normed, ["phrase"], limit=limit, tasks=tasks, part=part)
 
 
 # --- preparation -----------------------------------------------------------

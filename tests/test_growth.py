@@ -7,10 +7,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from decaysel.operators.joins import text_tasks
+from decaysel.operators import joins
 from decaysel.operators.matching import match_phrase_pairs, match_source_phrases, token_index_search
-from decaysel.operators.ranking import within_cutoff
+from decaysel.operators.ranking import PART, within_bounds, within_cutoff
 from decaysel.operators.scoring import feature_positions
+from decaysel.operators.selection import decay_plan
 
 
 def test_ranking_with_limits_per_group_drops_rows_before_the_shuffle(spark):
@@ -38,9 +39,40 @@ def test_more_matches_are_ranked_in_more_tasks(spark):
     assert got == {(word, pos): i for word, best in enumerate(want) for pos, (_, i) in enumerate(best)}
 
 
+def test_a_part_of_the_rows_bounds_what_is_ranked(spark):
+    df = spark.range(64_000).selectExpr("id", "if(id % 4 = 0, null, id % 4) AS word", "1.0D + id % 9 AS norm_len")
+    part = df.where(F.col("id") % PART < 4).where(F.xxhash64("id") % 4 == 0)
+    left = within_bounds(df, part, ["word"], [F.col("norm_len"), F.col("id")], 10)
+    counts = {r.word: r["count"] for r in left.groupBy("word").count().collect()}
+    assert len(counts) == 4 and all(10 <= n < 1000 for n in counts.values())
+    ranked = feature_positions(df, ["word"], limit=10, part=part).select("word", "pos", "id")
+    assert {tuple(r) for r in ranked.collect()} == {
+        (word, pos, i)
+        for word in (None, 1, 2, 3)
+        for pos, (_, i) in enumerate(sorted((i % 9, i) for i in range(word or 0, 64_000, 4))[:10])
+    }
+
+
+@pytest.mark.parametrize("tie_break", ["id", "relevance"])
+def test_selections_from_many_texts_equal_those_from_few(spark, monkeypatch, tie_break):
+    draw = random.Random(3)
+    words = ["the"] * 5 + list("abcdefgh")
+    rows = [(draw.choice(["en", None]), i, " ".join(draw.choices(words, k=draw.randint(1, 9))), "x", 5) for i in range(3000)]
+    corpus = spark.createDataFrame(rows, "lang string, id bigint, src string, trg string, size bigint")
+    feats = spark.createDataFrame([("the", ""), ("a", ""), ("the b", ""), ("c", "")], "src_phrase string, trg_phrase string")
+
+    def kept() -> list:
+        plan = decay_plan(corpus, feats, 4, tie_break=tie_break, ids=["lang", "id"], pools=["lang"])
+        return sorted((str(r.lang), r.src_phrase, r.pos, r.id) for r in plan.kept.collect())
+
+    few = kept()
+    monkeypatch.setattr(joins, "TASK_TEXT_BYTES", 1000)
+    assert len(few) == 32 and kept() == few
+
+
 def test_texts_are_dealt_by_their_size_before_matching(spark):
     texts = spark.range(3000).select("id", F.expr("repeat('some words of text ', 300)").alias("src"), F.lit(1).alias("size"))
-    assert text_tasks(texts, ["src"]) == pytest.approx(3000 * 5700 / 2**20, abs=1)
+    assert joins.text_tasks(texts, ["src"]) == pytest.approx(3000 * 5700 / 2**20, abs=1)
     found = match_source_phrases(texts, spark.createDataFrame([("words of",)], "phrase string"))
     assert found.rdd.getNumPartitions() >= 16
     assert found.agg(F.count("*"), F.sum("freq")).first()[:] == (3000, 900_000)
