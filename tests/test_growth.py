@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from decaysel.operators import joins
+from decaysel.operators import joins, matching
 from decaysel.operators.matching import match_phrase_pairs, match_source_phrases, token_index_search
 from decaysel.operators.ranking import PART, within_bounds, within_cutoff
 from decaysel.operators.scoring import feature_positions
@@ -87,6 +87,20 @@ def test_targets_are_looked_up_among_those_of_the_pair(spark):
     assert got == {("a", "x", 1), ("a", "", 1), ("a", "", 2), ("a", "", None), ("a", "", 3), ("b", "x y", 1), ("b b", "z", 3)}
 
 
+def test_few_phrases_are_broadcast_though_their_pairs_are_many(spark, monkeypatch):
+    monkeypatch.setattr(matching, "BROADCAST_LIMIT_BYTES", 20_000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        corpus = spark.range(60).selectExpr("id", "concat('s', id, ' and') AS src", "concat('t', id, ' t', id + 1) AS trg", "4 AS size")
+        feats = spark.range(3600).selectExpr("concat('s', id div 60) AS src_phrase", "concat('t', id % 60) AS trg_phrase")
+        found = match_phrase_pairs(corpus, feats)
+        assert found._jdf.queryExecution().toString().count("BroadcastHashJoin") >= 2
+        got = {tuple(r) for r in found.select("src_phrase", "trg_phrase", "id").collect()}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert got == {(f"s{i}", f"t{j}", i) for i in range(60) for j in (i, i + 1) if j < 60}
+
+
 def test_index_search_starts_from_the_rarest_token(spark):
     texts = [(i, "the " * 50 + ("rare the rare the" if i % 10 == 0 else "")) for i in range(100)]
     words = [("src", i, pos, word) for i, text in texts for pos, word in enumerate(text.split())]
